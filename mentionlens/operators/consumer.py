@@ -27,8 +27,8 @@ from mentionlens import schemas
 from mentionlens.functions.timefmt import minute_stamp
 from mentionlens.operators import lexicon as lex
 from mentionlens.operators import messages as msg
-from mentionlens.operators.scoring import score_posts
-from mentionlens.operators.tracking import track_posts
+from mentionlens.operators.scoring import prepare_table, score_posts
+from mentionlens.operators.tracking import TermIndex, term_index, track_posts
 
 WINDOW = "10 seconds"
 TABLES = ("archive", "sentiment", "count", "rejects")
@@ -48,9 +48,19 @@ def decode_batch(raw: DataFrame) -> DataFrame:
     return decoded.withColumn("value", F.when(F.col("status") != msg.ACCEPTED, F.col("value")))
 
 
-def consume(decoded: DataFrame, lexicon_lines: DataFrame, terms: DataFrame, window: str = WINDOW) -> ConsumerOutputs:
+def scoring_inputs(lexicon_lines: DataFrame, terms: DataFrame, persist: bool = False):
+    """The folded scoring table and the term index, prepared once per run."""
+    table = prepare_table(lex.scoring_table(lex.lexicon_entries(lexicon_lines)), persist)
+    return table, term_index(terms, persist)
+
+
+def consume(decoded: DataFrame, table: DataFrame, terms: DataFrame | TermIndex,
+            window: str = WINDOW) -> ConsumerOutputs:
     """Track, score and count one decoded batch (see ``decode_batch``).
 
+    ``table`` is the folded scoring table and ``terms`` the tracked terms or their
+    prepared index (see ``scoring_inputs``).
+
     Rows repeated with the same ``seq`` inside the batch count once; copies spread
     over several batches must be removed before (the streaming job does so with
     its state store).
@@ -60,7 +70,6 @@ def consume(decoded: DataFrame, lexicon_lines: DataFrame, terms: DataFrame, wind
         .select(*msg.LOG_COLUMNS, "value", F.col("status").alias("reason")))
     accepted = decoded.where(F.col("status") == msg.ACCEPTED).select("seq", "topic", "ingest_ts", "text")
     tracked = msg.distinct_messages(track_posts(accepted, terms).select("seq", "ingest_ts", "text"))
-    table = lex.scoring_table(lex.lexicon_entries(lexicon_lines))
     scored = score_posts(tracked, table, carry=["ingest_ts"])
     archive = tracked.select("seq", "text", minute_stamp(F.col("ingest_ts")).alias("dtt"))
     per_window = (scored.groupBy(F.window("ingest_ts", window).start.alias("window_start"))
@@ -104,7 +113,8 @@ def run_batch(raw: DataFrame, lexicon_lines: DataFrame, terms: DataFrame, out_ro
     """
     decoded = decode_batch(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_outputs(consume(decoded, lexicon_lines, terms), out_root, batch_id)
+        table, index = scoring_inputs(lexicon_lines, terms)
+        write_outputs(consume(decoded, table, index), out_root, batch_id)
     finally:
         decoded.unpersist()
 

@@ -65,7 +65,7 @@ def topic_day_rollup(posts: DataFrame) -> DataFrame:
                                       F.lit(None).cast("string").alias("topic"), "volume", "sentiment")))
 
 
-def _epoch_minute(ts: Column) -> Column:
+def epoch_minute(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("bigint")
 
 
@@ -75,7 +75,7 @@ def minute_of_epoch(minute: Column) -> Column:
 
 def per_minute(posts: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Sparse series: one row per epoch minute ``m`` that holds posts, with ``values``."""
-    return (posts.groupBy(_epoch_minute(F.col("ingest_ts")).alias("m"))
+    return (posts.groupBy(epoch_minute(F.col("ingest_ts")).alias("m"))
             .agg(*[expr.alias(name) for name, expr in values.items()]))
 
 
@@ -137,21 +137,26 @@ def spike_minutes(posts: DataFrame, lookback: int = 60, sigmas: float = 3.0, min
     """Minutes whose volume exceeds the mean plus ``sigmas`` standard deviations of the
     ``lookback`` minutes before them (empty minutes are zeros), with at least
     ``min_volume`` posts.  Minutes with less than ``lookback`` minutes of range
-    before them are not judged.
+    before them are not judged."""
+    return spike_minutes_from_series(per_minute(posts, {"v": F.count("*")}), lookback, sigmas, min_volume)
+
+
+def spike_minutes_from_series(sparse: DataFrame, lookback: int = 60, sigmas: float = 3.0,
+                              min_volume: int = 5) -> DataFrame:
+    """``spike_minutes`` over a sparse ``(m, v)`` series of epoch minutes with posts.
 
     Only minutes with posts can be judged, so the sparse series suffices: sums and
     sums of squares over the trailing range window give the mean and the
     population deviation exactly.
     """
-    sparse = per_minute(posts, {"v": F.count("*")}).withColumn("v2", F.col("v") * F.col("v"))
+    sparse = sparse.withColumn("v2", F.col("v") * F.col("v"))
     first = sparse.select(F.min("m")).scalar()
     sums = trailing_sums(sparse, ["v", "v2"], preceding=lookback, following=1)
     judged = sums.where(F.col("m") - first >= lookback)
     n = float(lookback)
     mean = F.col("v_sum") / n
     var = F.greatest((F.col("v2_sum") * n - F.col("v_sum") * F.col("v_sum")) / (n * n), F.lit(0.0))
-    sd = F.sqrt(var)
-    return (judged.withColumn("baseline", mean).withColumn("sd", sd)
+    return (judged.withColumn("baseline", mean).withColumn("sd", F.sqrt(var))
             .where((F.col("v") > F.col("baseline") + sigmas * F.col("sd")) & (F.col("v") >= min_volume))
             .select(minute_of_epoch(F.col("m")).alias("minute"), F.col("v").cast("bigint").alias("volume"),
                     "baseline", "sd",

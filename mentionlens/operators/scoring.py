@@ -25,6 +25,14 @@ from mentionlens.operators.small_tables import maybe_broadcast
 MAX_BROADCAST_WORDS = 5_000_000
 
 
+def prepare_table(table: DataFrame, persist: bool = False) -> DataFrame:
+    """The scoring table with a broadcast hint when its size allows; ``persist`` keeps
+    it for a long run, so the word lists are read once."""
+    if persist:
+        table = table.persist()
+    return maybe_broadcast(table, MAX_BROADCAST_WORDS)
+
+
 def token_scores(posts: DataFrame, table: DataFrame) -> DataFrame:
     """One row per token occurrence: ``seq, pos, token, positive, negative, net``."""
     tokens = posts.select("seq", F.posexplode(space_tokens(F.col("text"))).alias("pos", "token"))

@@ -14,6 +14,8 @@ terms on (topic, keyword).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +46,44 @@ def _active(added, removed, ts):
     return (added <= ts) & (removed.isNull() | (ts < removed))
 
 
-def track_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Accepted posts that are tracked, with ``keyword``: the least matching keyword.
+@dataclass
+class TermIndex:
+    """Normalised terms ready for matching: grouped per topic when small enough to
+    broadcast (``per_topic``), else left for a shuffle join (``keywords``)."""
 
-    ``posts`` needs ``seq``, ``topic``, ``ingest_ts`` and ``text``; all its columns are
-    kept.  Posts of topics without terms are dropped.
-    """
+    keywords: DataFrame
+    per_topic: DataFrame | None
+
+    def unpersist(self) -> None:
+        for df in (self.keywords, self.per_topic):
+            if df is not None:
+                df.unpersist()
+
+
+def term_index(terms: DataFrame, persist: bool = False) -> TermIndex:
+    """Prepare ``terms`` for ``track_posts``; ``persist`` keeps them for a long run."""
     kw = term_keywords(terms)
+    if persist:
+        kw = kw.persist()
     if fits_broadcast(kw, MAX_BROADCAST_TERMS):
         per_topic = (kw.groupBy("topic")
                      .agg(F.collect_list(F.struct("keyword", "added_at", "removed_at")).alias("_terms")))
-        joined = posts.join(F.broadcast(per_topic), "topic")
+        if persist:
+            per_topic = per_topic.persist()
+        return TermIndex(kw, per_topic)
+    return TermIndex(kw, None)
+
+
+def track_posts(posts: DataFrame, terms: DataFrame | TermIndex) -> DataFrame:
+    """Accepted posts that are tracked, with ``keyword``: the least matching keyword.
+
+    ``posts`` needs ``seq``, ``topic``, ``ingest_ts`` and ``text``; all its columns are
+    kept.  Posts of topics without terms are dropped.  Works on streams too (the
+    terms are a static side).
+    """
+    index = terms if isinstance(terms, TermIndex) else term_index(terms)
+    if index.per_topic is not None:
+        joined = posts.join(F.broadcast(index.per_topic), "topic")
         words = tracking_words(F.col("text"))
         hits = F.filter(F.col("_terms"), lambda t: _active(t["added_at"], t["removed_at"], F.col("ingest_ts"))
                         & F.array_contains(words, t["keyword"]))
@@ -62,6 +91,7 @@ def track_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
         return (joined.withColumn("keyword", keyword)
                 .where(F.col("keyword").isNotNull())
                 .select(*posts.columns, "keyword"))
+    kw = index.keywords
     words = (posts.select("seq", "topic", "ingest_ts",
                           F.explode(F.array_distinct(tracking_words(F.col("text")))).alias("word")))
     matched = (words.join(kw, (words.topic == kw.topic) & (words.word == kw.keyword))

@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from mentionlens.operators import messages as msg
 from mentionlens.operators import posts as P
+from mentionlens.operators.sessions import sessions
 from mentionlens.plans.inputs import Inputs
 
-SESSION_GAP = "30 minutes"
-
-
 def top_k(df: DataFrame, group: list[str], order: list, k: int, rank: str = "rank") -> DataFrame:
-    """Rows ranked 1..k per group (row_number); the per-task limit runs before the shuffle."""
-    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    """Rows ranked 1..k per group (row_number).
+
+    With groups, Spark applies the rank limit per task before the shuffle (window
+    group limit), so a hot group sends at most k rows per task.  Without groups,
+    a top-k sort keeps k rows per task and numbers only the final k.
+    """
+    if not group:
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
 
 
@@ -60,22 +66,6 @@ def author_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.max("ingest_ts").alias("last_seen"), F.count_distinct("screen_name").alias("names")))
 
 
-def sessions(posts: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Activity sessions of ``(user_id, ingest_ts, topic)`` rows.
-
-    A session ends when the next post comes more than ``gap`` later; a gap of
-    exactly ``gap`` stays inside.  Spark's session window closes at last post +
-    gap (exclusive), so the window gap is widened by one microsecond and the end
-    reported as last post + ``gap``.
-    """
-    window = F.session_window("ingest_ts", f"{gap} 1 microsecond")
-    per = (posts.groupBy("user_id", window.alias("s"))
-           .agg(F.min("ingest_ts").alias("session_start"), F.max("ingest_ts").alias("_last"),
-                F.count("*").alias("posts"), F.array_size(F.collect_set("topic")).cast("bigint").alias("topics")))
-    return per.select("user_id", "session_start", (F.col("_last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
-                      "posts", "topics")
-
-
 def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of tracked posts per account, separated by more than 30 minutes of silence."""
     t = Inputs(spark, folder)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from mentionlens.functions.timefmt import hour_start, parse_created_at
 from mentionlens.operators import messages as msg
-from mentionlens.operators import posts as P
 from mentionlens.operators import quantiles as Q
 from mentionlens.plans.inputs import Inputs
 
@@ -92,17 +91,3 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: approximate median and 95th-percentile lag within 1% relative error."""
     return Q.relative_error_quantiles(_lags(spark, folder), "hour", "lag",
                                       {"approx_median": 0.5, "approx_p95": 0.95}, rel_error=0.005, abs_floor=0.01)
-
-
-def dedup_posts_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Exactly-once post table: one row per post id, from its earliest delivery."""
-    return P.dedup_posts_by_id(Inputs(spark, folder).messages())
-
-
-def apply_delete_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Post table with every post named by a delete notice removed."""
-    log = Inputs(spark, folder).messages()
-    notices = (msg.decode_messages(log, extra_fields=["deleted_post_id"])
-               .where(F.col("deleted_post_id").isNotNull())
-               .select(F.col("deleted_post_id").alias("post_id")).distinct())
-    return P.dedup_posts_by_id(log).join(notices, "post_id", "left_anti")

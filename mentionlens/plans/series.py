@@ -8,11 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.functions.timefmt import is_valid_minute_stamp, minute_start
 from mentionlens.operators import display as D
 from mentionlens.operators import legacy as L
 from mentionlens.operators import messages as msg
-from mentionlens.operators import posts as P
 from mentionlens.plans.inputs import Inputs
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 9, 0, 0, tzinfo=dt.timezone.utc)
@@ -83,18 +81,3 @@ def legacy_folder_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid stamp, the archive's row count against the count folder's sum."""
     t = Inputs(spark, folder)
     return L.folder_reconciliation(t.post_archive(), t.count_batches())
-
-
-def unified_volume_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy per-minute counts (shifted from UTC+1 to UTC) merged with live tracked volume."""
-    t = Inputs(spark, folder)
-    legacy = (t.count_batches().where(is_valid_minute_stamp(F.col("dtt")))
-              .groupBy(L.legacy_minute_utc(F.col("dtt")).alias("minute"))
-              .agg(F.sum("value").alias("legacy_volume")))
-    live = (P.tracked_posts(t.messages(), t.terms(), ["ingest_ts"])
-            .groupBy(minute_start(F.col("ingest_ts")).alias("minute"))
-            .agg(F.count("*").alias("live_volume")))
-    both = legacy.join(live, "minute", "full_outer")
-    lv = F.coalesce("legacy_volume", F.lit(0)).cast("bigint")
-    cv = F.coalesce("live_volume", F.lit(0)).cast("bigint")
-    return both.select("minute", lv.alias("legacy_volume"), cv.alias("live_volume"), (lv + cv).alias("volume"))
