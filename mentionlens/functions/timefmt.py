@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 DISPLAY_TIME_FORMAT = "yyyy-MM-dd-HH:mm"
 # Stamp shape of the minute keys: four-digit year, month, day, hour and minute.
-MINUTE_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+MINUTE_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 # Creation time as posts carry it, e.g. 'Mon Mar 02 00:00:42 +0000 2026'.
-CREATED_AT_PATTERN = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+CREATED_AT_PATTERN = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 
 
 def minute_stamp(ts: Column) -> Column:

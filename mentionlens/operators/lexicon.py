@@ -15,7 +15,8 @@ NEGATIVE = "negative"
 
 
 def entry_of_line(line):
-    return F.regexp_replace(line, "\r$", "")
+    """The line without one trailing carriage return."""
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def lexicon_entries(lines: DataFrame) -> DataFrame:
