@@ -16,6 +16,7 @@ from mentionlens.operators import messages as msg
 from mentionlens.operators import posts as P
 from mentionlens.operators.sessions import sessions
 from mentionlens.plans.inputs import Inputs
+from mentionlens.plans.sql_common import MESSAGES_CTE, TRACKED_CTE, with_ctes
 
 def top_k(df: DataFrame, group: list[str], order: list, k: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..k per group (row_number).
@@ -71,3 +72,43 @@ def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     posts = P.tracked_posts(t.messages(), t.terms(), ["user_id", "ingest_ts", "topic"])
     return sessions(posts.where(F.col("user_id").isNotNull()))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+TOP_AUTHORS_BY_POSTS_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """,
+per AS (
+  SELECT user_id, count(*) AS posts, arg_max(screen_name, (ingest_ts, seq)) AS screen_name
+  FROM tracked WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INTEGER) AS rank, user_id, screen_name, posts
+FROM per ORDER BY posts DESC, user_id LIMIT 20
+"""
+
+TOP_AUTHORS_PER_TOPIC_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """,
+per AS (SELECT topic, user_id, count(*) AS posts FROM tracked GROUP BY 1, 2),
+totals AS (SELECT topic, sum(posts) AS total FROM per GROUP BY topic),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY posts DESC, user_id) AS rank
+           FROM per WHERE user_id IS NOT NULL)
+SELECT r.topic, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.posts, r.posts / t.total AS share
+FROM ranked r JOIN totals t USING (topic) WHERE r.rank <= 5
+"""
+
+AUTHOR_ACTIVITY_SUMMARY_SQL = with_ctes(MESSAGES_CTE) + """
+SELECT user_id, count(*) AS posts, count(DISTINCT post_id) AS distinct_posts, count(DISTINCT topic) AS topics,
+       min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen, count(DISTINCT screen_name) AS names
+FROM posts WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+AUTHOR_SESSIONS_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """,
+ordered AS (
+  SELECT user_id, ingest_ts, topic,
+         CASE WHEN lag(ingest_ts) OVER (PARTITION BY user_id ORDER BY ingest_ts, seq) IS NULL
+                OR ingest_ts - lag(ingest_ts) OVER (PARTITION BY user_id ORDER BY ingest_ts, seq) > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM tracked WHERE user_id IS NOT NULL),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ingest_ts ROWS UNBOUNDED PRECEDING) AS sid
+             FROM ordered)
+SELECT user_id, min(ingest_ts) AS session_start, max(ingest_ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS posts, count(DISTINCT topic) AS topics
+FROM numbered GROUP BY user_id, sid
+"""

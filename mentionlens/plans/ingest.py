@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mentionlens.operators import consumer
 from mentionlens.plans.inputs import Inputs
+from mentionlens.plans.sql_common import ENTRIES_CTE, MESSAGES_CTE, SCORES_CTE, TRACKED_CTE, with_ctes
 from mentionlens.session import fresh_folder
 
 
@@ -19,3 +20,15 @@ def ingest_mentions_batch(spark: SparkSession, folder: str, out_root: str | None
     out_root = out_root or fresh_folder(spark, "ingest-batch")
     consumer.run_batch(t.messages(), t.lexicon_lines(), t.terms(), out_root, batch_id)
     return consumer.read_window_totals(spark, out_root)
+
+
+# Reference SQL (DuckDB) stating what the job above returns; used by the tests.
+
+INGEST_MENTIONS_BATCH_SQL = with_ctes(MESSAGES_CTE, ENTRIES_CTE, TRACKED_CTE, SCORES_CTE) + """,
+ts AS (SELECT t.*, s.positive_hits - s.negative_hits AS score FROM tracked t JOIN scores s USING (seq)),
+w AS (SELECT make_timestamp(CAST(floor(epoch_us(ingest_ts) / 10000000) AS BIGINT) * 10000000) AS window_start, score
+      FROM ts)
+SELECT window_start, strftime(window_start, '%Y-%m-%d %H:%M') AS dtt, count(*) AS volume,
+       CAST(sum(score) AS BIGINT) AS sentiment
+FROM w GROUP BY window_start
+"""

@@ -77,6 +77,18 @@ tracked AS (
 )
 """
 
+# Unicode white space, spelled out for engines whose \\s is ASCII only.
+WHITE_SPACE_CLASS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+DEDUP_POSTS_CTE = r"""
+ranked_posts AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingest_ts, seq) AS rn,
+         count(*) OVER (PARTITION BY post_id) AS deliveries
+  FROM posts WHERE post_id IS NOT NULL
+),
+dedup AS (SELECT * FROM ranked_posts WHERE rn = 1)
+"""
+
 SCORES_CTE = r"""
 tokens AS (
   SELECT p.seq, t.token
