@@ -17,6 +17,8 @@ from mentionlens.operators import posts as P
 from mentionlens.operators.tracking import track_posts
 from mentionlens.plans.authors import top_k
 from mentionlens.plans.inputs import Inputs
+from mentionlens.plans.sql_common import (DEDUP_POSTS_CTE, ENTRIES_CTE, MESSAGES_CTE, SCORES_CTE, TRACKED_CTE,
+                                          WHITE_SPACE_CLASS, with_ctes)
 
 
 def _accepted(spark, folder, columns, extra=()):
@@ -157,3 +159,116 @@ def keyword_match_audit(spark: SparkSession, folder: str) -> DataFrame:
                  F.min(F.when(~F.col("tracked"), F.col("seq"))).alias("first_untracked_seq"))
             .withColumn("precision", F.col("tracked") / F.col("accepted"))
             .select("topic", "accepted", "tracked", "precision", "first_untracked_seq"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+# DuckDB's regular expressions have no look-behind, so a tag or mention consumes
+# the one character before it instead; a tag never ends in that character class,
+# so consecutive matches are unaffected.
+
+_TAGS = with_ctes(MESSAGES_CTE) + """,
+tags AS (
+  SELECT p.seq, p.ingest_ts, p.user_id, lower(t.tag) AS tag
+  FROM posts p, unnest(regexp_extract_all(p.text, '(?:^|[^\\p{L}\\p{N}_])#([\\p{L}\\p{N}_]+)', 1)) AS t(tag))
+"""
+
+HASHTAG_COUNTS_DAILY_SQL = _TAGS + """
+SELECT CAST(ingest_ts AS DATE) AS day, tag, count(*) AS occurrences, count(DISTINCT seq) AS posts
+FROM tags GROUP BY 1, 2
+"""
+
+APPROX_TOP_HASHTAGS_SQL = _TAGS + """,
+per AS (SELECT CAST(ingest_ts AS DATE) AS day, tag, count(*) AS n FROM tags GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, tag) AS rank FROM per)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, n AS est_count FROM ranked WHERE rank <= 20
+"""
+
+TOP_WORDS_PER_HOUR_SQL = with_ctes(MESSAGES_CTE) + """,
+w AS (SELECT date_trunc('hour', p.ingest_ts) AS hour, x.word
+      FROM posts p, unnest(regexp_split_to_array(lower(p.text), '[^\\p{L}\\p{N}]+')) AS x(word)
+      WHERE x.word <> ''),
+per AS (SELECT hour, word, count(*) AS occurrences FROM w GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY occurrences DESC, word) AS rank FROM per)
+SELECT hour, CAST(rank AS INTEGER) AS rank, word, occurrences FROM ranked WHERE rank <= 10
+"""
+
+MENTION_COUNTS_PER_USER_SQL = with_ctes(MESSAGES_CTE) + """,
+m AS (SELECT p.seq, p.user_id, lower(x.name) AS name
+      FROM posts p, unnest(regexp_extract_all(p.text, '(?:^|[^\\p{L}\\p{N}_])@([A-Za-z0-9_]+)', 1)) AS x(name))
+SELECT name, count(*) AS mentions, count(DISTINCT seq) AS posts, count(DISTINCT user_id) AS authors
+FROM m GROUP BY name
+"""
+
+URL_HOST_COUNTS_SQL = with_ctes(MESSAGES_CTE) + f""",
+l AS (SELECT p.seq, lower(regexp_extract(x.link, '^(?i)https?://([^/?#:]*)', 1)) AS host
+      FROM posts p, unnest(regexp_extract_all(p.text, '(?i)https?://[^{WHITE_SPACE_CLASS}]+')) AS x(link))
+SELECT host, count(*) AS links, count(DISTINCT seq) AS posts FROM l WHERE host <> '' GROUP BY host
+"""
+
+SOURCE_APP_SHARE_SQL = with_ctes(MESSAGES_CTE) + """,
+a AS (SELECT CASE WHEN json_type(s, '$.source') = 'VARCHAR' THEN json_extract_string(s, '$.source') END AS src
+      FROM posts),
+b AS (SELECT CASE WHEN regexp_matches(src, '(?s)>.*</a>') THEN regexp_extract(src, '(?s)^[^>]*>(.*?)</a>', 1)
+                  ELSE src END AS app FROM a)
+SELECT app, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share FROM b GROUP BY app
+"""
+
+LANGUAGE_MIX_HOURLY_SQL = with_ctes(MESSAGES_CTE) + """,
+a AS (SELECT date_trunc('hour', ingest_ts) AS hour,
+             CASE WHEN json_type(s, '$.lang') = 'VARCHAR' THEN json_extract_string(s, '$.lang') END AS lang
+      FROM posts)
+SELECT hour, lang, count(*) AS posts, count(*) / sum(count(*)) OVER (PARTITION BY hour) AS share
+FROM a GROUP BY hour, lang
+"""
+
+POST_LENGTH_DISTRIBUTION_SQL = with_ctes(MESSAGES_CTE) + """,
+a AS (SELECT len(string_split(text, ' ')) AS tokens, length(text) AS chars FROM posts),
+b AS (SELECT *, CAST(pow(2, ceil(log2(tokens) - 1e-9)) AS BIGINT) AS bucket FROM a)
+SELECT greatest(bucket, 1) AS bucket, count(*) AS posts, max(chars) AS max_chars, avg(tokens) AS mean_tokens
+FROM b GROUP BY 1
+"""
+
+REPEATED_TEXTS_SQL = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE) + f""",
+n AS (
+  SELECT post_id, user_id,
+         trim(regexp_replace(lower(regexp_replace(text, '(?i)https?://[^{WHITE_SPACE_CLASS}]+', 'url', 'g')),
+                             '[{WHITE_SPACE_CLASS}]+', ' ', 'g'), ' ') AS norm_text
+  FROM dedup WHERE NOT coalesce(json_type(s, '$.retweeted_status') = 'OBJECT', false))
+SELECT norm_text, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS authors, min(post_id) AS first_post_id
+FROM n GROUP BY norm_text HAVING count(DISTINCT post_id) >= 2
+"""
+
+SENTIMENT_BY_LANGUAGE_SQL = with_ctes(MESSAGES_CTE, ENTRIES_CTE, SCORES_CTE) + """,
+a AS (SELECT CASE WHEN json_type(p.s, '$.lang') = 'VARCHAR' THEN json_extract_string(p.s, '$.lang') END AS lang,
+             sc.positive_hits - sc.negative_hits AS score
+      FROM posts p JOIN scores sc USING (seq))
+SELECT lang, count(*) AS posts, avg(score) AS mean_score,
+       count(*) FILTER (WHERE score > 0) / count(*) AS positive_share,
+       count(*) FILTER (WHERE score < 0) / count(*) AS negative_share
+FROM a GROUP BY lang
+"""
+
+MESSAGE_KIND_COUNTS_SQL = with_ctes(MESSAGES_CTE) + """,
+k AS (
+  SELECT CAST(ingest_ts AS DATE) AS day,
+         CASE WHEN status = 'accepted' THEN
+                CASE WHEN json_type(s, '$.retweeted_status') = 'OBJECT' THEN 'repost' ELSE 'post' END
+              WHEN status = 'malformed' THEN 'malformed'
+              WHEN json_type(s, '$.limit') IS NOT NULL THEN 'limit'
+              WHEN json_type(s, '$.delete') IS NOT NULL THEN 'delete'
+              ELSE 'no_text' END AS kind
+  FROM decoded)
+SELECT day, kind, count(*) AS messages FROM k GROUP BY 1, 2
+"""
+
+REJECT_COUNTS_BY_REASON_HOUR_SQL = with_ctes(MESSAGES_CTE) + """,
+h AS (SELECT date_trunc('hour', ingest_ts) AS hour, status, count(*) AS n FROM decoded GROUP BY 1, 2),
+t AS (SELECT hour, status, n, sum(n) OVER (PARTITION BY hour) AS total FROM h)
+SELECT hour, status AS reason, n AS rejects, n / total AS share FROM t WHERE status <> 'accepted'
+"""
+
+KEYWORD_MATCH_AUDIT_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """
+SELECT p.topic, count(*) AS accepted, count(t.seq) AS tracked, count(t.seq) / count(*) AS precision,
+       min(p.seq) FILTER (WHERE t.seq IS NULL) AS first_untracked_seq
+FROM posts p LEFT JOIN tracked t USING (seq) GROUP BY p.topic
+"""
