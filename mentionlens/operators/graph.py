@@ -1,8 +1,8 @@
 """Iterative graph algorithms on DataFrames: weighted PageRank and connected components.
 
-Both iterate joins and grouped sums; every few rounds the current state is
-checkpointed to the shared checkpoint folder, which cuts the growing lineage so
-a lost executor only recomputes from the last checkpoint.
+Both iterate joins and grouped sums.  Each round's state is checkpointed to the
+shared checkpoint folder: that cuts the lineage (and the plan, which would grow
+with every round) so a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -10,13 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df
-
-
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
                       max_iter: int = 200) -> DataFrame:
     """Ranks of the nodes of weighted edges ``(src, dst, w)``; ranks sum to 1.
@@ -42,13 +35,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
         base = (1 - damping) / n + damping * dangling / n
         new = (ranks.select("id").join(contrib, ranks.id == contrib.dst, "left")
                .select("id", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.persist()
+        new = new.checkpoint(eager=True)
         # One pass gives both the largest relative change and the next dangling mass.
         stats = (new.join(ranks.withColumnRenamed("rank", "old"), "id").join(sources, "id", "left")
                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("delta"),
                       F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"))
                  .first())
-        ranks.unpersist()
         ranks, dangling = new, stats["dangling"]
         if stats["delta"] is not None and stats["delta"] < tol:
             break
@@ -58,9 +50,11 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
 def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``(id, component)`` with the least node id of each component, for undirected edges ``(src, dst)``.
 
-    Min-label propagation: each round a node takes the least label among itself
-    and its neighbours; it stops when no label changes.  Labels only move along
-    edges, so each round is one join and one grouped min.
+    Each round a node takes the least label among itself and its neighbours, then
+    jumps to its label's label (pointer jumping), so labels travel along long
+    paths in a logarithmic number of rounds.  Labels only decrease and always name
+    a node of the same component; at the fixed point every node holds its
+    component's least id.  Each round is two joins and a grouped min.
     """
     both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
@@ -69,12 +63,18 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     for i in range(1, max_iter + 1):
         offers = (both.join(labels, both.src == labels.id)
                   .groupBy("dst").agg(F.min("label").alias("offer")))
-        new = (labels.join(offers, labels.id == offers.dst, "left")
-               .select("id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                       (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed")))
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.persist()
-        changed = new.where("changed").limit(1).count()
-        labels.unpersist()
+        # Checkpointed, not just cached: the self-join below would otherwise double
+        # the plan every round.
+        hooked = (labels.join(offers, labels.id == offers.dst, "left")
+                  .select("id", F.col("label").alias("old"),
+                          F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+                  .checkpoint(eager=True))
+        parent = hooked.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
+        jumped = (hooked.join(parent, hooked.label == parent.pid, "left")
+                  .select("id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
+                          "old"))
+        new = jumped.checkpoint(eager=True)
+        changed = new.where(F.col("label") < F.col("old")).limit(1).count()
         labels = new.select("id", "label")
         if changed == 0:
             break

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mentionlens.operators import graph as G
 from mentionlens.operators import posts as P
 from mentionlens.plans.inputs import Inputs
+from mentionlens.plans.sql_common import DEDUP_POSTS_CTE, MESSAGES_CTE, with_ctes
 from mentionlens.session import shared_root
 
 
@@ -67,4 +68,41 @@ def author_communities(spark: SparkSession, folder: str) -> DataFrame:
              .checkpoint(eager=True))
     comp = G.connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
-    return comp.join(sizes, "component").select(F.col("id").alias("user_id"), "component", "size")
+    return comp.join(sizes, "component").select(F.col("id").alias("user_id"), F.col("component").alias("community"), "size")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+_EDGES = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE) + """,
+authored AS (SELECT * FROM dedup WHERE user_id IS NOT NULL),
+mentions AS (
+  SELECT DISTINCT a.post_id, a.user_id AS src_user_id,
+         CAST(json_extract(x.m, '$.id') AS BIGINT) AS dst_user_id, 'mention' AS kind
+  FROM authored a, unnest(CASE WHEN json_type(a.s, '$.entities.user_mentions') = 'ARRAY'
+                               THEN json_extract(a.s, '$.entities.user_mentions[*]') END) AS x(m)
+  WHERE json_type(x.m, '$.id') IN ('BIGINT', 'UBIGINT')),
+reposts AS (
+  SELECT a.post_id, a.user_id AS src_user_id,
+         CAST(json_extract(a.s, '$.retweeted_status.user.id') AS BIGINT) AS dst_user_id, 'repost' AS kind
+  FROM authored a WHERE json_type(a.s, '$.retweeted_status') = 'OBJECT'
+    AND json_type(a.s, '$.retweeted_status.user.id') IN ('BIGINT', 'UBIGINT')),
+edges AS (
+  SELECT src_user_id, dst_user_id, kind, count(DISTINCT post_id) AS posts
+  FROM (SELECT * FROM mentions UNION ALL SELECT * FROM reposts) GROUP BY 1, 2, 3)
+"""
+
+MENTION_GRAPH_EDGES_SQL = _EDGES + """
+SELECT src_user_id, dst_user_id, kind, posts FROM edges
+"""
+
+REPOST_COUNTS_SQL = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE) + """,
+r AS (
+  SELECT post_id, user_id, ingest_ts, CAST(json_extract(s, '$.retweeted_status.id') AS BIGINT) AS original_post_id,
+         CASE WHEN json_type(s, '$.retweeted_status.user.id') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(s, '$.retweeted_status.user.id') AS BIGINT) END AS original_user_id
+  FROM dedup WHERE json_type(s, '$.retweeted_status') = 'OBJECT'
+    AND json_type(s, '$.retweeted_status.id') IN ('BIGINT', 'UBIGINT'))
+SELECT original_post_id, count(DISTINCT post_id) AS reposts, count(DISTINCT user_id) AS reposters,
+       min(original_user_id) AS original_user_id, min(ingest_ts) AS first_repost_at
+FROM r GROUP BY original_post_id
+"""

@@ -10,6 +10,7 @@ from mentionlens.functions.timefmt import hour_start, parse_created_at
 from mentionlens.operators import messages as msg
 from mentionlens.operators import quantiles as Q
 from mentionlens.plans.inputs import Inputs
+from mentionlens.plans.sql_common import MESSAGES_CTE, with_ctes
 
 LATE_AFTER_SECONDS = 60
 OFFSET_CHUNK = 100_000
@@ -91,3 +92,52 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: approximate median and 95th-percentile lag within 1% relative error."""
     return Q.relative_error_quantiles(_lags(spark, folder), "hour", "lag",
                                       {"approx_median": 0.5, "approx_p95": 0.95}, rel_error=0.005, abs_floor=0.01)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+EXACT_DUPLICATE_ROWS_SQL = """
+WITH g AS (
+  SELECT seq, count(*) AS copies,
+         count(DISTINCT (topic, log_partition, log_offset, ingest_ts, msg_key, value)) AS variants,
+         min(topic) AS topic, min(log_partition) AS log_partition, min(log_offset) AS log_offset
+  FROM feed_messages GROUP BY seq)
+SELECT seq, copies, variants = 1 AS identical, topic, log_partition, log_offset FROM g WHERE copies >= 2
+"""
+
+REDELIVERY_REPORT_SQL = with_ctes(MESSAGES_CTE) + """,
+d AS (SELECT p.post_id, p.seq, p.ingest_ts, m.value FROM posts p JOIN msg m USING (seq) WHERE p.post_id IS NOT NULL)
+SELECT post_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT value) = 1 AS same_payload,
+       (epoch_us(max(ingest_ts)) - epoch_us(min(ingest_ts))) / 1e6 AS span_seconds
+FROM d GROUP BY post_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVAL_COUNTS_SQL = """
+WITH m AS (SELECT seq, any_value(topic) AS topic, any_value(log_partition) AS log_partition,
+                  any_value(log_offset) AS log_offset, any_value(ingest_ts) AS ingest_ts
+           FROM feed_messages GROUP BY seq),
+r AS (SELECT *, max(ingest_ts) OVER (PARTITION BY topic, log_partition ORDER BY log_offset, seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM m),
+d AS (SELECT *, (epoch_us(prev_max) - epoch_us(ingest_ts)) / 1e6 AS delay FROM r)
+SELECT topic, log_partition, count(*) AS messages, count(*) FILTER (WHERE delay > 60) AS late,
+       max(delay) FILTER (WHERE delay > 60) AS max_delay
+FROM d GROUP BY topic, log_partition
+"""
+
+_LAGS = with_ctes(MESSAGES_CTE) + """,
+lags AS (
+  SELECT date_trunc('hour', ingest_ts) AS hour,
+         (epoch_us(ingest_ts) - epoch_us(try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y'))) / 1e6 AS lag
+  FROM posts),
+ok AS (SELECT * FROM lags WHERE lag IS NOT NULL),
+ranked AS (SELECT hour, lag, row_number() OVER (PARTITION BY hour ORDER BY lag) AS r, count(*) OVER (PARTITION BY hour) AS n
+           FROM ok)
+"""
+
+INGEST_LAG_STATS_SQL = _LAGS + """
+SELECT hour, max(n) AS posts, min(lag) AS min_lag,
+       min(lag) FILTER (WHERE r >= ceil(0.5 * n)) AS median_lag,
+       min(lag) FILTER (WHERE r >= ceil(0.95 * n)) AS p95_lag, max(lag) AS max_lag
+FROM ranked GROUP BY hour
+"""

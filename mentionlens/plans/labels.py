@@ -20,7 +20,8 @@ from mentionlens.operators.scoring import score_posts
 from mentionlens.operators.small_tables import maybe_broadcast
 from mentionlens.plans.authors import top_k
 from mentionlens.plans.inputs import Inputs
-from mentionlens.session import fresh_folder
+from mentionlens.plans.sql_common import DEDUP_POSTS_CTE, ENTRIES_CTE, MESSAGES_CTE, SCORES_CTE, with_ctes
+from mentionlens.session import fresh_folder, shared_root
 
 HOLDOUT_MODULUS = 5
 MIN_POSTS_PER_WORD = 20
@@ -69,7 +70,7 @@ def lexicon_vs_labels_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def _features(table: DataFrame):
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=TX.NOT_ALNUM_CHARS, toLowercase=True)
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     assembler = VectorAssembler(inputCols=["tfidf", "positive_hits", "negative_hits", "score"], outputCol="features")
     return [tokenizer, tf, idf, assembler]
@@ -77,7 +78,7 @@ def _features(table: DataFrame):
 
 def train_classifier(train: DataFrame) -> PipelineModel:
     """Multinomial logistic regression on hashed word weights plus lexicon hit counts."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=100, regParam=0.02,
+    lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=50, regParam=0.02,
                             elasticNetParam=0.0, family="multinomial")
     return Pipeline(stages=[*_features(train), lr]).fit(train)
 
@@ -90,6 +91,7 @@ def sentiment_classifier(spark: SparkSession, folder: str, model_dir: str | None
     of held-out accuracy and the lexicon-sign baseline.
     """
     t = Inputs(spark, folder)
+    shared_root(spark)
     posts = P.dedup_posts_by_id(t.messages())
     table = lex.scoring_table(lex.lexicon_entries(t.lexicon_lines()))
     scored = score_posts(posts.select("seq", "post_id", "text"), table, carry=["post_id"])
@@ -97,9 +99,10 @@ def sentiment_classifier(spark: SparkSession, folder: str, model_dir: str | None
     labelled = consensus(t.labels()).where(F.col("consensus").isNotNull()).select("post_id", "consensus")
     data = scored.join(labelled, "post_id", "left").withColumn(
         "label_index", (F.col("consensus") + 1).cast("double"))
-    data = data.withColumn("positive_hits", F.col("positive_hits").cast("double")) \
-               .withColumn("negative_hits", F.col("negative_hits").cast("double")) \
-               .withColumn("score", F.col("score").cast("double"))
+    data = (data.withColumn("positive_hits", F.col("positive_hits").cast("double"))
+            .withColumn("negative_hits", F.col("negative_hits").cast("double"))
+            .withColumn("score", F.col("score").cast("double"))
+            .checkpoint(eager=True))
     held_out = F.col("post_id") % HOLDOUT_MODULUS == 0
     # Fitting makes many passes over the training rows; keep them instead of re-decoding.
     train = data.where(F.col("consensus").isNotNull() & ~held_out).persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,3 +138,42 @@ def lexicon_expansion_candidates(spark: SparkSession, folder: str, k: int = 100)
              .where(F.col("posts") >= MIN_POSTS_PER_WORD))
     ranked = top_k(stats, [], [F.abs("score").desc(), F.col("posts").desc(), F.col("word")], k)
     return ranked.select("rank", "word", "posts", "score")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+_CONSENSUS = """
+votes AS (SELECT post_id, label, count(*) AS n FROM sentiment_labels WHERE label IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT post_id, max(n) AS top, sum(n) AS labels FROM votes GROUP BY post_id),
+leaders AS (SELECT v.post_id, count(*) AS k, min(v.label) AS label FROM votes v JOIN top t USING (post_id)
+            WHERE v.n = t.top GROUP BY v.post_id),
+consensus AS (
+  SELECT a.post_id, a.annotators, coalesce(t.labels, 0) AS labels,
+         CASE WHEN l.k = 1 THEN CAST(l.label AS INTEGER) END AS consensus,
+         CASE WHEN l.k = 1 THEN t.top / t.labels END AS agreement
+  FROM (SELECT post_id, count(*) AS annotators FROM sentiment_labels GROUP BY post_id) a
+  LEFT JOIN top t USING (post_id) LEFT JOIN leaders l USING (post_id))
+"""
+
+LABEL_CONSENSUS_SQL = with_ctes(_CONSENSUS) + """
+SELECT post_id, annotators, labels, consensus, agreement FROM consensus
+"""
+
+LEXICON_VS_LABELS_AGREEMENT_SQL = with_ctes(MESSAGES_CTE, ENTRIES_CTE, SCORES_CTE, DEDUP_POSTS_CTE, _CONSENSUS) + """,
+j AS (SELECT c.consensus, CAST(sign(s.positive_hits - s.negative_hits) AS INTEGER) AS lexicon_sign
+      FROM dedup d JOIN scores s USING (seq) JOIN consensus c USING (post_id) WHERE c.consensus IS NOT NULL)
+SELECT consensus, lexicon_sign, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share
+FROM j GROUP BY 1, 2
+"""
+
+LEXICON_EXPANSION_CANDIDATES_SQL = with_ctes(MESSAGES_CTE, ENTRIES_CTE, DEDUP_POSTS_CTE, _CONSENSUS) + """,
+known AS (SELECT DISTINCT lower(word) AS word FROM entries WHERE word <> ''),
+w AS (SELECT DISTINCT d.post_id, c.consensus, x.word
+      FROM dedup d JOIN consensus c USING (post_id),
+           unnest(regexp_split_to_array(lower(d.text), '[^\\p{L}\\p{N}]+')) AS x(word)
+      WHERE c.consensus IS NOT NULL AND x.word <> ''),
+stats AS (SELECT word, count(*) AS posts, avg(consensus) AS score FROM w
+          WHERE word NOT IN (SELECT word FROM known) GROUP BY word HAVING count(*) >= 20)
+SELECT CAST(row_number() OVER (ORDER BY abs(score) DESC, posts DESC, word) AS INTEGER) AS rank, word, posts, score
+FROM stats ORDER BY abs(score) DESC, posts DESC, word LIMIT 100
+"""

@@ -20,6 +20,7 @@ from mentionlens.operators import posts as P
 from mentionlens.operators import tables as TB
 from mentionlens.operators.scoring import score_posts
 from mentionlens.plans.inputs import Inputs
+from mentionlens.plans.sql_common import DEDUP_POSTS_CTE, ENTRIES_CTE, MESSAGES_CTE, SCORES_CTE, TRACKED_CTE, with_ctes
 from mentionlens.session import fresh_folder
 
 POST_BUCKETS = 64
@@ -168,3 +169,61 @@ def publish_messages_by_topic(spark: SparkSession, folder: str, target: str | No
      .option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(target))
     stored = spark.read.schema(schemas.MESSAGE_LOG).parquet(target)
     return stored.select(*schemas.MESSAGE_LOG.fieldNames())
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+HOURLY_ROLLUP_UPSERT_SQL = with_ctes(MESSAGES_CTE, ENTRIES_CTE, TRACKED_CTE, SCORES_CTE) + """
+SELECT t.topic, date_trunc('hour', t.ingest_ts) AS hour, count(*) AS posts,
+       CAST(sum(s.positive_hits - s.negative_hits) AS BIGINT) AS sentiment
+FROM tracked t JOIN scores s USING (seq) GROUP BY 1, 2
+"""
+
+DEDUP_POSTS_BY_ID_SQL = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE) + """
+SELECT post_id, seq, topic, ingest_ts, user_id, screen_name, text, deliveries FROM dedup
+"""
+
+APPLY_DELETE_NOTICES_SQL = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE) + """,
+deleted AS (
+  SELECT DISTINCT CAST(json_extract(s, '$.delete.status.id') AS BIGINT) AS post_id
+  FROM decoded WHERE is_obj AND CASE WHEN is_obj THEN json_type(s, '$.delete.status.id') END IN ('BIGINT', 'UBIGINT'))
+SELECT post_id, seq, topic, ingest_ts, user_id, screen_name, text, deliveries
+FROM dedup WHERE post_id NOT IN (SELECT post_id FROM deleted)
+"""
+
+UNIFIED_VOLUME_SERIES_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """,
+legacy AS (
+  SELECT strptime(dtt, '%Y-%m-%d %H:%M') - INTERVAL 1 HOUR AS minute, sum(tweet) AS legacy_volume
+  FROM count_batches
+  WHERE regexp_full_match(dtt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+    AND try_strptime(dtt, '%Y-%m-%d %H:%M') IS NOT NULL
+  GROUP BY 1),
+live AS (SELECT date_trunc('minute', ingest_ts) AS minute, count(*) AS live_volume FROM tracked GROUP BY 1)
+SELECT minute, CAST(coalesce(legacy_volume, 0) AS BIGINT) AS legacy_volume,
+       CAST(coalesce(live_volume, 0) AS BIGINT) AS live_volume,
+       CAST(coalesce(legacy_volume, 0) + coalesce(live_volume, 0) AS BIGINT) AS volume
+FROM legacy FULL OUTER JOIN live USING (minute)
+"""
+
+METRIC_FOLDER_COMPACTION_SQL = """
+SELECT 'sentiment' AS metric, dtt, CAST(sum(tweet) AS BIGINT) AS value, count(*) AS batches
+FROM sentiment_batches GROUP BY dtt
+UNION ALL
+SELECT 'count', dtt, CAST(sum(tweet) AS BIGINT), count(*) FROM count_batches GROUP BY dtt
+"""
+
+ARCHIVE_SENTIMENT_BACKFILL_SQL = with_ctes(ENTRIES_CTE) + """,
+a AS (SELECT row_number() OVER () AS id, tweet, dtt FROM post_archive
+      WHERE tweet IS NOT NULL AND regexp_full_match(dtt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+        AND try_strptime(dtt, '%Y-%m-%d %H:%M') IS NOT NULL),
+t AS (SELECT a.id, a.dtt, x.token FROM a, unnest(string_split(a.tweet, ' ')) AS x(token)),
+s AS (SELECT t.id, any_value(t.dtt) AS dtt, sum(coalesce(l.positive, 0) + coalesce(l.negative, 0)) AS score
+      FROM t LEFT JOIN lexicon l ON l.word = t.token GROUP BY t.id)
+SELECT dtt, count(*) AS posts, CAST(sum(score) AS BIGINT) AS sentiment FROM s GROUP BY dtt
+"""
+
+PUBLISH_MESSAGES_BY_TOPIC_SQL = """
+SELECT seq, any_value(topic) AS topic, any_value(log_partition) AS log_partition, any_value(log_offset) AS log_offset,
+       any_value(ingest_ts AT TIME ZONE 'UTC') AS ingest_ts, any_value(msg_key) AS msg_key, any_value(value) AS value
+FROM feed_messages GROUP BY seq
+"""

@@ -88,11 +88,11 @@ def created_minute_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
 
-_TRACKED_SCORED = with_ctes(MESSAGES_CTE, ENTRIES_CTE, TRACKED_CTE, SCORES_CTE) + """,
+TRACKED_SCORED_CTES = with_ctes(MESSAGES_CTE, ENTRIES_CTE, TRACKED_CTE, SCORES_CTE) + """,
 ts AS (SELECT t.*, s.positive_hits - s.negative_hits AS score FROM tracked t JOIN scores s USING (seq))
 """
 
-MINUTE_TOTALS_FULL_SQL = _TRACKED_SCORED + """
+MINUTE_TOTALS_FULL_SQL = TRACKED_SCORED_CTES + """
 SELECT dtt, count(*) AS volume, CAST(sum(score) AS BIGINT) AS sentiment FROM ts GROUP BY dtt
 """
 
@@ -100,19 +100,19 @@ TOPIC_MINUTE_VOLUME_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """
 SELECT topic, dtt, count(*) AS volume FROM tracked GROUP BY topic, dtt
 """
 
-TOPIC_MINUTE_SENTIMENT_SQL = _TRACKED_SCORED + """
+TOPIC_MINUTE_SENTIMENT_SQL = TRACKED_SCORED_CTES + """
 SELECT topic, dtt, count(*) AS posts, CAST(sum(score) AS BIGINT) AS sentiment,
        count(*) FILTER (WHERE score > 0) AS positive_posts, count(*) FILTER (WHERE score < 0) AS negative_posts
 FROM ts GROUP BY topic, dtt
 """
 
-TOPIC_HOURLY_SUMMARY_SQL = _TRACKED_SCORED + """
+TOPIC_HOURLY_SUMMARY_SQL = TRACKED_SCORED_CTES + """
 SELECT topic, date_trunc('hour', ingest_ts) AS hour, count(*) AS posts, count(DISTINCT user_id) AS authors,
        CAST(sum(score) AS BIGINT) AS sentiment, sum(score) / count(*) AS mean_score
 FROM ts GROUP BY topic, date_trunc('hour', ingest_ts)
 """
 
-TOPIC_DAY_ROLLUP_SQL = _TRACKED_SCORED + """,
+TOPIC_DAY_ROLLUP_SQL = TRACKED_SCORED_CTES + """,
 base AS (SELECT CAST(ingest_ts AS DATE) AS day, topic, count(*) AS volume, CAST(sum(score) AS BIGINT) AS sentiment
          FROM ts GROUP BY 1, 2)
 SELECT 'day_topic' AS level, day, topic, volume, sentiment FROM base
@@ -135,7 +135,7 @@ SELECT date_trunc('minute', try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')
 FROM tracked GROUP BY 1
 """
 
-ROLLING_SENTIMENT_10MIN_SQL = _TRACKED_SCORED + """,
+ROLLING_SENTIMENT_10MIN_SQL = TRACKED_SCORED_CTES + """,
 per AS (SELECT date_trunc('minute', ingest_ts) AS minute, count(*) AS v, sum(score) AS s FROM ts GROUP BY 1),
 grid AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM per),
 filled AS (SELECT g.minute, coalesce(p.v, 0) AS v, coalesce(p.s, 0) AS s FROM grid g LEFT JOIN per p USING (minute))

@@ -59,13 +59,17 @@ def near_duplicate_posts(spark: SparkSession, folder: str, bands: int = MINHASH_
     """
     shared_root(spark)
     posts = P.dedup_posts_by_id(Inputs(spark, folder).messages(), extra_fields=["is_repost"]).where(~F.col("is_repost"))
-    words = F.split(TX.normalised_text(F.col("text")), " ")
-    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))),
-                           lambda i: F.array_join(F.slice(words, i + 1, SHINGLE_WORDS), " "))
+    # Word 3-shingles from the word array zipped with itself shifted by one and two,
+    # so each row is split once, whatever its length.
+    words = posts.select("post_id", F.split(TX.normalised_text(F.col("text")), " ").alias("_w"))
+    n = F.size("_w")
+    triples = F.arrays_zip(F.col("_w"), F.slice("_w", 2, n), F.slice("_w", 3, n))
+    shingles = F.transform(F.slice(triples, 1, F.greatest(n - (SHINGLE_WORDS - 1), F.lit(1))),
+                           lambda t: F.concat_ws(" ", t["_w"], t["1"], t["2"]))
     per_band = functions // bands
     signature = F.transform(F.sequence(F.lit(0), F.lit(functions - 1)),
                             lambda s: F.array_min(F.transform(F.col("_sh"), lambda x: F.xxhash64(x, s))))
-    sig = posts.select("post_id", shingles.alias("_sh")).select("post_id", signature.alias("sig"))
+    sig = words.select("post_id", shingles.alias("_sh")).select("post_id", signature.alias("sig"))
     band_keys = sig.select("post_id", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"), "sig").select(
         "post_id", F.xxhash64(F.col("band"), F.slice("sig", F.col("band") * per_band + 1, per_band)).alias("bucket"))
     # Post-to-bucket edges: components link posts through shared buckets without pairing posts.
