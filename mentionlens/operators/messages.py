@@ -4,6 +4,12 @@ A message is one row of the log; rows repeated with the same ``seq`` are copies
 of one message.  Decoding is narrow (one pass per row, no shuffle); copies are
 removed afterwards on the already-narrowed projection, so the shuffle on ``seq``
 carries only the columns a job needs rather than whole payloads.
+
+Filters on decoded columns (``status``, ``post_id`` ...) are applied only after
+copies are removed.  A filter placed directly on the decoded rows would be pushed
+by the optimizer below the decoding projection with the parse expression inlined
+into its condition, parsing each payload several times; above the copy-removal
+aggregate it stays where it is and reads the decoded columns.
 """
 
 from __future__ import annotations
@@ -90,12 +96,13 @@ def accepted_posts(log: DataFrame, extra_fields: Sequence[str] = (),
     ``columns`` narrows the output before copies are removed, so only the columns a
     job needs cross the shuffle.
     """
-    decoded = decode_messages(log, extra_fields).where(F.col("status") == ACCEPTED)
+    decoded = decode_messages(log, extra_fields)
     wanted = list(columns) if columns is not None else (
         LOG_COLUMNS + POST_COLUMNS + ["dtt"] + list(extra_fields))
     if "seq" not in wanted:
         wanted = ["seq", *wanted]
-    return distinct_messages(decoded.select(*wanted))
+    unique = distinct_messages(decoded.select(*dict.fromkeys([*wanted, "status"])))
+    return unique.where(F.col("status") == ACCEPTED).select(*wanted)
 
 
 def parsed_posts(log: DataFrame) -> DataFrame:
@@ -107,9 +114,11 @@ def parsed_posts(log: DataFrame) -> DataFrame:
 
 def message_rejects(log: DataFrame) -> DataFrame:
     """One row per rejected message with its reason; the payload is kept byte for byte."""
-    decoded = decode_messages(log, keep=["value"]).where(F.col("status") != ACCEPTED)
-    return distinct_messages(decoded.select(
-        *LOG_COLUMNS, "value", F.col("status").alias("reason")))
+    decoded = decode_messages(log, keep=["value"])
+    unique = distinct_messages(decoded.select(
+        *LOG_COLUMNS, F.when(F.col("status") != ACCEPTED, F.col("value")).alias("value"),
+        F.col("status").alias("reason")))
+    return unique.where(F.col("reason") != ACCEPTED)
 
 
 def message_status(log: DataFrame) -> DataFrame:

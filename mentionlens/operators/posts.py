@@ -19,23 +19,24 @@ from mentionlens.operators.scoring import score_posts
 from mentionlens.operators.tracking import track_posts
 
 
-def _decoded_accepted(log: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    return msg.decode_messages(log, extra_fields).where(F.col("status") == msg.ACCEPTED)
-
-
 def tracked_posts(log: DataFrame, terms: DataFrame, columns: Sequence[str],
                   extra_fields: Sequence[str] = ()) -> DataFrame:
-    """One row per tracked message (distinct ``seq``) with ``columns`` (``keyword`` allowed)."""
-    tracked = track_posts(_decoded_accepted(log, extra_fields), terms)
+    """One row per tracked message (distinct ``seq``) with ``columns`` (``keyword`` allowed).
+
+    Tracking is a broadcast join, so it runs after copy removal without another
+    exchange and keeps the ``seq`` partitioning.
+    """
     cols = list(dict.fromkeys(["seq", *columns]))
-    return msg.distinct_messages(tracked.select(*cols))
+    need = list(dict.fromkeys(["seq", "topic", "ingest_ts", "text", *[c for c in cols if c != "keyword"]]))
+    posts = msg.accepted_posts(log, extra_fields, columns=need)
+    return track_posts(posts, terms).select(*cols)
 
 
 def scored_posts(log: DataFrame, lexicon_lines: DataFrame, columns: Sequence[str],
                  extra_fields: Sequence[str] = ()) -> DataFrame:
     """Accepted posts (distinct ``seq``), tracked or not, with ``columns`` and scores."""
     cols = list(dict.fromkeys(["seq", *columns, "text"]))
-    posts = msg.distinct_messages(_decoded_accepted(log, extra_fields).select(*cols))
+    posts = msg.accepted_posts(log, extra_fields, columns=cols)
     table = lex.scoring_table(lex.lexicon_entries(lexicon_lines))
     return score_posts(posts, table, carry=[c for c in columns if c not in ("seq", "text")])
 

@@ -22,3 +22,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when its size is within the bound, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` when it was read in fewer splits than the
+    session can run at once (for example one file with a single row group).
+
+    Jobs on the message log remove copies by ``seq`` anyway, so partitioning by
+    ``seq`` here replaces that exchange rather than adding one; a log read in many
+    splits, as on a cluster, is returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df

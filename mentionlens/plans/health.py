@@ -35,10 +35,10 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     Payloads are compared by SHA-256 digest, so only 32 bytes per delivery move.
     """
     log = Inputs(spark, folder).messages()
-    decoded = msg.decode_messages(log, keep=["value"]).where(
-        (F.col("status") == msg.ACCEPTED) & F.col("post_id").isNotNull())
-    deliveries = msg.distinct_messages(decoded.select("seq", "post_id", "ingest_ts",
-                                                      F.sha2(F.col("value"), 256).alias("digest")))
+    decoded = msg.decode_messages(log, keep=["value"])
+    deliveries = (msg.distinct_messages(decoded.select("seq", "post_id", "ingest_ts", "status",
+                                                       F.sha2(F.col("value"), 256).alias("digest")))
+                  .where((F.col("status") == msg.ACCEPTED) & F.col("post_id").isNotNull()))
     return (deliveries.groupBy("post_id")
             .agg(F.count("*").alias("deliveries"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  (F.min("digest") == F.max("digest")).alias("same_payload"),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionlens import sources
+from mentionlens.operators.small_tables import spread_by_key
 from mentionlens.session import use_utc
 
 
@@ -24,7 +25,7 @@ class Inputs:
         return sources.table_path(self.folder, name)
 
     def messages(self) -> DataFrame:
-        return sources.read_message_log(self.spark, self.path("feed_messages"))
+        return spread_by_key(sources.read_message_log(self.spark, self.path("feed_messages")), "seq")
 
     def lexicon_lines(self) -> DataFrame:
         return sources.read_lexicon_lines(self.spark, self.path("lexicon_lines"))

@@ -100,7 +100,8 @@ def apply_delete_notices(spark: SparkSession, folder: str, table: str | None = N
     """
     table = table or fresh_folder(spark, "posts")
     log = Inputs(spark, folder).messages()
-    notices = (msg.decode_messages(log, extra_fields=["deleted_post_id"])
+    notices = (msg.distinct_messages(msg.decode_messages(log, extra_fields=["deleted_post_id"])
+                                     .select("seq", "deleted_post_id"))
                .where(F.col("deleted_post_id").isNotNull())
                .select(F.col("deleted_post_id").alias("post_id")).distinct()
                .withColumn("bucket", _bucket(F.col("post_id"))))
