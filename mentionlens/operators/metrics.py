@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.timefmt import minute_stamp, series_label
-from mentionlens.operators.scoring import score_posts
+from mentionlens.functions.text import space_tokens
+from mentionlens.operators.small_tables import maybe_broadcast
 
 SECONDS_PER_MINUTE = 60
 CHUNK_MINUTES = 1440
@@ -194,15 +195,29 @@ def rising_topics(per_topic_hour: DataFrame, top: int = 3) -> DataFrame:
             .select("hour", "rank", "topic", "volume", "prev_volume", "growth"))
 
 
+def token_minute_totals(posts: DataFrame, table: DataFrame) -> DataFrame:
+    """Per UTC minute: posts and the sum of their token scores, straight from tokens.
+
+    A minute's sentiment is the sum of its tokens' scores, so no per-post sum is
+    needed: tokens are exploded, scored by a broadcast join and summed by minute
+    in one partial-then-final aggregation; each post is counted by its first token.
+    """
+    tokens = posts.select(minute_stamp(F.col("ingest_ts")).alias("dtt"),
+                          F.posexplode(space_tokens(F.col("text"))).alias("pos", "token"))
+    scored = tokens.join(maybe_broadcast(table), tokens.token == F.col("word"), "left")
+    net = F.coalesce(F.col("positive"), F.lit(0)) + F.coalesce(F.col("negative"), F.lit(0))
+    return scored.groupBy("dtt").agg(F.count_if(F.col("pos") == 0).alias("volume"),
+                                     F.sum(net).cast("bigint").alias("sentiment"))
+
+
 def sentiment_series(posts: DataFrame, table: DataFrame, n: int = 10) -> DataFrame:
     """Sentiment index per UTC minute of ``ingest_ts``, newest ``n`` minutes with posts.
 
-    ``posts`` holds one row per post with ``seq``, ``ingest_ts`` and ``text``;
-    ``table`` is a folded scoring table (see ``lexicon.scoring_table``).
+    ``posts`` holds one row per post with ``ingest_ts`` and ``text``; ``table`` is a
+    folded scoring table (see ``lexicon.scoring_table``).
     """
-    scored = score_posts(posts.select("seq", "ingest_ts", "text"), table, carry=["ingest_ts"])
-    per = scored.groupBy(minute_stamp(F.col("ingest_ts")).alias("dtt")).agg(F.sum("score").alias("s"))
-    return latest_series(per, "dtt", "s", n)
+    per = token_minute_totals(posts, table)
+    return latest_series(per, "dtt", "sentiment", n)
 
 
 def volume_series(posts: DataFrame, n: int = 50) -> DataFrame:
