@@ -40,6 +40,11 @@ class ConsumerOutputs:
     sentiment: DataFrame
     count: DataFrame
     rejects: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def decode_batch(raw: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def scoring_inputs(lexicon_lines: DataFrame, terms: DataFrame, persist: bool = F
 
 
 def consume(decoded: DataFrame, table: DataFrame, terms: DataFrame | TermIndex,
-            window: str = WINDOW) -> ConsumerOutputs:
+            window: str = WINDOW, deduplicated: bool = False) -> ConsumerOutputs:
     """Track, score and count one decoded batch (see ``decode_batch``).
 
     ``table`` is the folded scoring table and ``terms`` the tracked terms or their
@@ -63,21 +68,24 @@ def consume(decoded: DataFrame, table: DataFrame, terms: DataFrame | TermIndex,
 
     Rows repeated with the same ``seq`` inside the batch count once; copies spread
     over several batches must be removed before (the streaming job does so with
-    its state store).
+    its state store; it then passes ``deduplicated=True``).  The tracked posts and
+    the per-window totals are cached while the tables are written, so the four
+    writes share one tracking and scoring pass; ``write_outputs`` releases them.
     """
-    rejects = msg.distinct_messages(
-        decoded.where(F.col("status") != msg.ACCEPTED)
-        .select(*msg.LOG_COLUMNS, "value", F.col("status").alias("reason")))
-    accepted = decoded.where(F.col("status") == msg.ACCEPTED).select("seq", "topic", "ingest_ts", "text")
-    tracked = msg.distinct_messages(track_posts(accepted, terms).select("seq", "ingest_ts", "text"))
+    unique = decoded if deduplicated else msg.distinct_messages(decoded)
+    rejects = (unique.where(F.col("status") != msg.ACCEPTED)
+               .select(*msg.LOG_COLUMNS, "value", F.col("status").alias("reason")))
+    accepted = unique.where(F.col("status") == msg.ACCEPTED).select("seq", "topic", "ingest_ts", "text")
+    tracked = track_posts(accepted, terms).select("seq", "ingest_ts", "text").persist()
     scored = score_posts(tracked, table, carry=["ingest_ts"])
     archive = tracked.select("seq", "text", minute_stamp(F.col("ingest_ts")).alias("dtt"))
     per_window = (scored.groupBy(F.window("ingest_ts", window).start.alias("window_start"))
-                  .agg(F.count("*").alias("volume"), F.sum("score").cast("bigint").alias("sentiment")))
+                  .agg(F.count("*").alias("volume"), F.sum("score").cast("bigint").alias("sentiment"))
+                  .persist())
     dtt = minute_stamp(F.col("window_start")).alias("dtt")
     sentiment = per_window.select("window_start", F.col("sentiment").alias("value"), dtt)
     count = per_window.select("window_start", F.col("volume").alias("value"), dtt)
-    return ConsumerOutputs(archive, sentiment, count, rejects)
+    return ConsumerOutputs(archive, sentiment, count, rejects, (tracked, per_window))
 
 
 def table_paths(out_root: str) -> dict[str, str]:
@@ -98,10 +106,14 @@ def write_outputs(outputs: ConsumerOutputs, out_root: str, batch_id: int | str)
         "count": outputs.count.coalesce(1),
         "rejects": outputs.rejects,
     }
-    for name, frame in frames.items():
-        (frame.select("*", tag).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(paths[name]))
+
+    try:
+        for name, frame in frames.items():
+            (frame.select("*", tag).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(paths[name]))
+    finally:
+        outputs.release()
 
 
 def run_batch(raw: DataFrame, lexicon_lines: DataFrame, terms: DataFrame, out_root: str,
