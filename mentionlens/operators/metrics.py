@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mentionlens.functions.timefmt import minute_stamp, series_label
 from mentionlens.functions.text import space_tokens
-from mentionlens.operators.small_tables import maybe_broadcast
+from mentionlens.operators.small_tables import materialize, maybe_broadcast
 
 SECONDS_PER_MINUTE = 60
 CHUNK_MINUTES = 1440
@@ -52,18 +52,23 @@ def latest_series(per_key: DataFrame, key: str, value: str, n: int) -> DataFrame
 
 
 def topic_day_rollup(posts: DataFrame) -> DataFrame:
-    """Volume and sentiment per (day, topic), per day and in total, in one result."""
-    base = (posts.groupBy(F.to_date("ingest_ts").alias("day"), "topic")
-            .agg(F.count("*").alias("volume"), F.sum("score").cast("bigint").alias("sentiment")))
-    per_day = base.groupBy("day").agg(F.sum("volume").cast("bigint").alias("volume"),
-                                      F.sum("sentiment").cast("bigint").alias("sentiment"))
-    total = base.agg(F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
-                     F.coalesce(F.sum("sentiment"), F.lit(0)).cast("bigint").alias("sentiment"))
-    return (base.select(F.lit("day_topic").alias("level"), "day", "topic", "volume", "sentiment")
-            .unionByName(per_day.select(F.lit("day").alias("level"), "day",
-                                        F.lit(None).cast("string").alias("topic"), "volume", "sentiment"))
-            .unionByName(total.select(F.lit("all").alias("level"), F.lit(None).cast("date").alias("day"),
-                                      F.lit(None).cast("string").alias("topic"), "volume", "sentiment")))
+    """Volume and sentiment per (day, topic), per day and in total, in one result.
+
+    One rollup pass computes all three levels.  A single zero-valued anchor row
+    with no day is added so the grand total exists even without posts; the
+    anchor's own day-topic and day rows are dropped (real posts always have a day).
+    """
+    rows = posts.select(F.to_date("ingest_ts").alias("day"), "topic", F.lit(1).alias("n"),
+                        F.col("score").cast("bigint").alias("s"))
+    anchor = posts.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("topic"),
+        F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("s"))
+    levels = (rows.unionByName(anchor).rollup("day", "topic")
+              .agg(F.sum("n").cast("bigint").alias("volume"), F.sum("s").cast("bigint").alias("sentiment"),
+                   F.grouping_id().alias("gid")))
+    level = F.when(F.col("gid") == 0, "day_topic").when(F.col("gid") == 1, "day").otherwise("all")
+    return (levels.where((F.col("gid") == 3) | F.col("day").isNotNull())
+            .select(level.alias("level"), "day", "topic", "volume", "sentiment"))
 
 
 def epoch_minute(ts: Column) -> Column:
@@ -122,7 +127,7 @@ def dense_minutes(first_last: DataFrame, chunk: int = CHUNK_MINUTES) -> DataFram
 
 def rolling_10min(posts: DataFrame) -> DataFrame:
     """Every minute of the range: ten-minute trailing volume, sentiment and mean score."""
-    sparse = per_minute(posts, {"v": F.count("*"), "s": F.sum("score").cast("bigint")})
+    sparse = materialize(per_minute(posts, {"v": F.count("*"), "s": F.sum("score").cast("bigint")}))
     bounds = sparse.agg(F.min("m").alias("first"), F.max("m").alias("last")).where(F.col("first").isNotNull())
     grid = dense_minutes(bounds).withColumn("v", F.lit(0).cast("bigint")).withColumn("s", F.lit(0).cast("bigint"))
     # Empty minutes are present with zeros; sparse minutes add their values.
@@ -150,7 +155,7 @@ def spike_minutes_from_series(sparse: DataFrame, lookback: int = 60, sigmas: flo
     sums of squares over the trailing range window give the mean and the
     population deviation exactly.
     """
-    sparse = sparse.withColumn("v2", F.col("v") * F.col("v"))
+    sparse = materialize(sparse.withColumn("v2", F.col("v") * F.col("v")))
     first = sparse.select(F.min("m")).scalar()
     sums = trailing_sums(sparse, ["v", "v2"], preceding=lookback, following=1)
     judged = sums.where(F.col("m") - first >= lookback)

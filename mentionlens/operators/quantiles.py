@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlens.operators.small_tables import maybe_broadcast
+from mentionlens.operators.small_tables import materialize, maybe_broadcast
 
 EXACT_BUCKET_ERROR = 0.01
 
@@ -62,7 +62,7 @@ def _targets(df: DataFrame, group: str, value: str, qs: dict[str, float], rel_er
 def relative_error_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float],
                              rel_error: float = 0.005, abs_floor: float = 0.01) -> DataFrame:
     """Per group: ``posts`` and each nearest-rank quantile within ``rel_error``."""
-    t = _targets(df, group, value, qs, rel_error, abs_floor)
+    t = materialize(_targets(df, group, value, qs, rel_error, abs_floor))
     est = t.withColumn("v", bucket_value(F.col("b"), rel_error, abs_floor))
     out = est.groupBy(group).pivot("q", list(qs)).agg(F.first("v"))
     counts = t.groupBy(group).agg(F.max("n").alias("posts"))
@@ -71,7 +71,12 @@ def relative_error_quantiles(df: DataFrame, group: str, value: str, qs: dict[str
 
 def nearest_rank_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float],
                            with_extremes: tuple[str, str] | None = None) -> DataFrame:
-    """Per group: ``posts``, exact nearest-rank quantiles and optionally min and max."""
+    """Per group: ``posts``, exact nearest-rank quantiles and optionally min and max.
+
+    The values are read three times (bucket counts, target rows, extremes), so
+    they are written once first.
+    """
+    df = materialize(df.select(group, value))
     t = _targets(df, group, value, qs, EXACT_BUCKET_ERROR, 1e-6)
     bucketed = df.select(group, value, bucket_index(F.col(value), EXACT_BUCKET_ERROR, 1e-6).alias("b"))
     # The target buckets are a few per group: join them to the rows and rank inside.

@@ -36,3 +36,15 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism, key)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Used for reduced intermediates that feed two branches of one job, so the
+    message log is read and decoded once, and a lost executor recomputes from the
+    written copy rather than from the log.
+    """
+    from mentionlens.session import shared_root
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

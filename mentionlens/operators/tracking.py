@@ -74,27 +74,28 @@ def term_index(terms: DataFrame, persist: bool = False) -> TermIndex:
     return TermIndex(kw, None)
 
 
-def track_posts(posts: DataFrame, terms: DataFrame | TermIndex) -> DataFrame:
+def track_posts(posts: DataFrame, terms: DataFrame | TermIndex, keep_untracked: bool = False) -> DataFrame:
     """Accepted posts that are tracked, with ``keyword``: the least matching keyword.
 
     ``posts`` needs ``seq``, ``topic``, ``ingest_ts`` and ``text``; all its columns are
-    kept.  Posts of topics without terms are dropped.  Works on streams too (the
-    terms are a static side).
+    kept.  Untracked posts are dropped, or kept with a null ``keyword`` when
+    ``keep_untracked``.  Works on streams too (the terms are a static side).
     """
     index = terms if isinstance(terms, TermIndex) else term_index(terms)
     if index.per_topic is not None:
-        joined = posts.join(F.broadcast(index.per_topic), "topic")
+        joined = posts.join(F.broadcast(index.per_topic), "topic", "left" if keep_untracked else "inner")
         words = tracking_words(F.col("text"))
         hits = F.filter(F.col("_terms"), lambda t: _active(t["added_at"], t["removed_at"], F.col("ingest_ts"))
                         & F.array_contains(words, t["keyword"]))
         keyword = F.array_min(F.transform(hits, lambda t: t["keyword"]))
-        return (joined.withColumn("keyword", keyword)
-                .where(F.col("keyword").isNotNull())
-                .select(*posts.columns, "keyword"))
+        out = joined.withColumn("keyword", keyword)
+        if not keep_untracked:
+            out = out.where(F.col("keyword").isNotNull())
+        return out.select(*posts.columns, "keyword")
     kw = index.keywords
     words = (posts.select("seq", "topic", "ingest_ts",
                           F.explode(F.array_distinct(tracking_words(F.col("text")))).alias("word")))
     matched = (words.join(kw, (words.topic == kw.topic) & (words.word == kw.keyword))
                .where(_active(kw.added_at, kw.removed_at, words.ingest_ts))
                .groupBy(words.seq).agg(F.min(kw.keyword).alias("keyword")))
-    return posts.join(matched, "seq")
+    return posts.join(matched, "seq", "left" if keep_untracked else "inner")

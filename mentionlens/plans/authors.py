@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mentionlens.operators import messages as msg
 from mentionlens.operators import posts as P
+from mentionlens.operators.small_tables import materialize
 from mentionlens.operators.sessions import sessions
 from mentionlens.plans.inputs import Inputs
 from mentionlens.plans.sql_common import MESSAGES_CTE, TRACKED_CTE, with_ctes
@@ -49,7 +50,9 @@ def top_authors_per_topic(spark: SparkSession, folder: str, k: int = 5) -> DataF
     """Per topic, the ``k`` accounts with the most tracked posts and their share."""
     t = Inputs(spark, folder)
     posts = P.tracked_posts(t.messages(), t.terms(), ["topic", "user_id"])
-    per_user = posts.groupBy("topic", "user_id").agg(F.count("*").alias("posts"))
+    # The per-author counts feed both the ranking and the topic totals; writing
+    # them once keeps the log to a single decoding pass.
+    per_user = materialize(posts.groupBy("topic", "user_id").agg(F.count("*").alias("posts")))
     totals = per_user.groupBy("topic").agg(F.sum("posts").alias("topic_posts"))
     ranked = top_k(per_user.where(F.col("user_id").isNotNull()), ["topic"],
                    [F.col("posts").desc(), F.col("user_id")], k)

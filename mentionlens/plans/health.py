@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mentionlens.functions.timefmt import hour_start, parse_created_at
 from mentionlens.operators import messages as msg
 from mentionlens.operators import quantiles as Q
+from mentionlens.operators.small_tables import materialize
 from mentionlens.plans.inputs import Inputs
 from mentionlens.plans.sql_common import MESSAGES_CTE, with_ctes
 
@@ -17,11 +18,19 @@ OFFSET_CHUNK = 100_000
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Log positions (seq) stored more than once, and whether the copies agree."""
+    """Log positions (seq) stored more than once, and whether the copies agree.
+
+    Copies are compared by a SHA-256 digest of the whole row (nulls included), so
+    the shuffle on ``seq`` moves a digest instead of every payload.
+    """
     log = Inputs(spark, folder).messages()
-    row = F.struct(*[F.col(c) for c in log.columns])
+    cols = [c for c in log.columns if c != "seq"]
+    encoded = [F.coalesce(F.concat(F.lit("v"), F.hex(F.col(c).cast("binary") if c in ("msg_key", "value")
+                                                      else F.col(c).cast("string").cast("binary"))), F.lit("n"))
+               for c in cols]
+    digest = F.sha2(F.concat_ws("|", *encoded), 256)
     return (log.groupBy("seq")
-            .agg(F.count("*").alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"),
+            .agg(F.count("*").alias("copies"), F.min(digest).alias("lo"), F.max(digest).alias("hi"),
                  F.min("topic").alias("topic"), F.min("log_partition").alias("log_partition"),
                  F.min("log_offset").alias("log_offset"))
             .where(F.col("copies") >= 2)
@@ -60,7 +69,7 @@ def late_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
     log = Inputs(spark, folder).messages()
     key = ["topic", "log_partition"]
     rows = log.select(*key, "seq", "log_offset", "ingest_ts").dropDuplicates(["seq"])
-    rows = rows.withColumn("chunk", F.floor(F.col("log_offset") / OFFSET_CHUNK))
+    rows = materialize(rows.withColumn("chunk", F.floor(F.col("log_offset") / OFFSET_CHUNK)))
     chunk_max = rows.groupBy(*key, "chunk").agg(F.max("ingest_ts").alias("chunk_max"))
     before = Window.partitionBy(*key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     seeds = chunk_max.withColumn("seed", F.max("chunk_max").over(before)).select(*key, "chunk", "seed")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mentionlens import sources
 from mentionlens.operators.small_tables import spread_by_key
-from mentionlens.session import use_utc
+from mentionlens.session import prepare_session
 
 
 @dataclass
@@ -19,7 +19,7 @@ class Inputs:
     folder: str
 
     def __post_init__(self):
-        use_utc(self.spark)
+        prepare_session(self.spark)
 
     def path(self, name: str) -> str:
         return sources.table_path(self.folder, name)

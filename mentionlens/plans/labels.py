@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions import text as TX
@@ -64,8 +64,8 @@ def lexicon_vs_labels_agreement(spark: SparkSession, folder: str) -> DataFrame:
     joined = _labelled_scored_posts(Inputs(spark, folder))
     cells = joined.groupBy("consensus", F.signum("score").cast("int").alias("lexicon_sign")).agg(
         F.count("*").alias("posts"))
-    total = joined.select(F.count("*")).scalar()
-    return cells.withColumn("share", F.col("posts") / total)
+    # At most nine cells: the share's total is a window over that small result.
+    return cells.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
 
 
 def _features(table: DataFrame):

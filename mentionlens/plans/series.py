@@ -12,6 +12,7 @@ from mentionlens.operators import display as D
 from mentionlens.operators import legacy as L
 from mentionlens.operators import messages as msg
 from mentionlens.functions.display import as_of_text
+from mentionlens.operators.small_tables import materialize, maybe_broadcast
 from mentionlens.plans.inputs import Inputs
 from mentionlens.plans.sql_common import MESSAGES_CTE, with_ctes
 
@@ -56,7 +57,7 @@ def reader_backlog(spark: SparkSession, folder: str) -> DataFrame:
     log = t.messages()
     ends = log.groupBy("topic", "log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
     posts = msg.accepted_posts(log, columns=["seq", "topic", "log_partition", "log_offset"])
-    unread = (posts.join(D.maybe_broadcast(cursors), ["topic", "log_partition"])
+    unread = (posts.join(maybe_broadcast(cursors), ["topic", "log_partition"])
               .where(F.col("log_offset") >= F.col("cursor"))
               .groupBy(*key).agg(F.count("*").alias("unread_posts")))
     out = (cursors.join(ends, ["topic", "log_partition"], "left")
@@ -64,6 +65,7 @@ def reader_backlog(spark: SparkSession, folder: str) -> DataFrame:
            .withColumn("end_offset", F.coalesce("end_offset", F.lit(0)).cast("bigint"))
            .withColumn("backlog", F.greatest(F.col("end_offset") - F.col("cursor"), F.lit(0)).cast("bigint"))
            .withColumn("unread_posts", F.coalesce("unread_posts", F.lit(0)).cast("bigint")))
+    out = materialize(out)
     group_total = out.groupBy("group_id").agg(F.sum("backlog").cast("bigint").alias("group_backlog"))
     return (out.join(group_total, "group_id")
             .select(*key, "cursor", "end_offset", "backlog", "unread_posts", "group_backlog"))

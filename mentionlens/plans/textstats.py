@@ -89,8 +89,8 @@ def source_app_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of accepted posts per posting application (null when unknown)."""
     posts = _accepted(spark, folder, ["seq", "source"], extra=["source"])
     per_app = posts.groupBy(app_name(F.col("source")).alias("app")).agg(F.count("*").alias("posts"))
-    total = posts.select(F.count("*")).scalar()
-    return per_app.withColumn("share", F.col("posts") / total)
+    # One row per application: the share's total is a window over that small result.
+    return per_app.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
 
 
 def language_mix_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +152,8 @@ def keyword_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: accepted posts, tracked posts among them, precision, first untracked seq."""
     t = Inputs(spark, folder)
     accepted = msg.accepted_posts(t.messages(), columns=["seq", "topic", "ingest_ts", "text"])
-    tracked = track_posts(accepted, t.terms()).select("seq", F.lit(True).alias("tracked"))
-    flagged = accepted.join(tracked, "seq", "left").withColumn("tracked", F.coalesce("tracked", F.lit(False)))
+    flagged = (track_posts(accepted, t.terms(), keep_untracked=True)
+               .withColumn("tracked", F.col("keyword").isNotNull()))
     return (flagged.groupBy("topic")
             .agg(F.count("*").alias("accepted"), F.count_if("tracked").alias("tracked"),
                  F.min(F.when(~F.col("tracked"), F.col("seq"))).alias("first_untracked_seq"))

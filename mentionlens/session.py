@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,11 +40,13 @@ def build_session(app_name: str = "mentionlens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (every time key of the monitor is UTC) and let
-    a JSON name given twice keep its last value, as common JSON readers do."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Settings every job relies on: UTC time keys, a JSON name given twice keeps
+    its last value (as common JSON readers do), and session windows merged inside
+    each task before their shuffle."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys",
+                "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"):
+        spark.conf.set(key, DEFAULT_CONF[key])
     return spark
 
 
