@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON types, as ``schema_of_variant`` names them, that a post's text may hold:
-# a string, or a number whose JSON text becomes the post's text.
-TEXT_TYPES_EXACT = ("STRING", "BIGINT", "DOUBLE", "FLOAT")
+# Prefix of the decimal JSON number types, as ``schema_of_variant`` names them.
 TEXT_TYPE_PREFIX = "DECIMAL"
 
 
@@ -55,10 +53,16 @@ def json_is_object_at(parsed: Column, path: str) -> Column:
 
 
 def json_text(parsed: Column, path: str = "$.text") -> Column:
-    """The post text: a JSON string as decoded, or a JSON number as its text."""
+    """The post text: a JSON string as decoded, or a JSON number as its text.
+
+    Integers keep their digits; other numbers are written in their shortest
+    round-trip decimal form (``0.0``, ``7.1``), as JSON writers print them.
+    """
     kind = json_type(parsed, path)
-    usable = kind.isin(*TEXT_TYPES_EXACT) | kind.startswith(TEXT_TYPE_PREFIX)
-    return F.when(usable, F.variant_get(parsed, path, "string"))
+    exact = kind.isin("STRING", "BIGINT")
+    decimal = kind.isin("DOUBLE", "FLOAT") | kind.startswith(TEXT_TYPE_PREFIX)
+    return (F.when(exact, F.variant_get(parsed, path, "string"))
+            .when(decimal, F.variant_get(parsed, path, "double").cast("string")))
 
 
 def json_int_ids(parsed: Column, path: str) -> Column:
