@@ -9,10 +9,11 @@ from mentionlens.sources.tables import (
     read_reader_commits,
     read_sentiment_labels,
     read_tracked_terms,
+    read_word_list,
     table_path,
 )
 
 __all__ = [
     "read_lexicon_lines", "read_message_log", "read_metric_folder", "read_post_archive",
-    "read_reader_commits", "read_sentiment_labels", "read_tracked_terms", "table_path",
+    "read_reader_commits", "read_sentiment_labels", "read_tracked_terms", "read_word_list", "table_path",
 ]

@@ -61,3 +61,17 @@ def read_reader_commits(spark: SparkSession, path: str) -> DataFrame:
 def read_sentiment_labels(spark: SparkSession, path: str) -> DataFrame:
     """Hand labels of post sentiment, one row per (annotator, post)."""
     return _read(spark, schemas.SENTIMENT_LABELS, path)
+
+
+def read_word_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:
+    """A word-list text file (one word per line, UTF-8) as lexicon lines.
+
+    Returns ``(list_name, line_no, line)`` like the ``lexicon_lines`` table, with
+    line breaks removed and a carriage return before a line break kept, so the
+    lexicon rules (one trailing carriage return removed, empty entries dropped)
+    apply unchanged.  Each file is read whole by one task to keep line numbers;
+    word lists are small.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    lines = whole.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("i", "line"))
+    return lines.select(F.lit(list_name).alias("list_name"), (F.col("i") + 1).cast("int").alias("line_no"), "line")

@@ -91,3 +91,17 @@ def test_consumer_tables_with_tracking(spark):
     assert sum(r["volume"] for r in consumer.read_window_totals(spark, out).collect()) == 6
     assert {r["dtt"] for r in consumer.read_table(spark, out, "count").select(
         minute_stamp(F.col("window_start")).alias("dtt")).collect()} == {"2024-01-01 12:00", "2024-01-01 12:01"}
+
+
+def test_word_list_files_round_trip(spark, tmp_path):
+    from mentionlens.sources import read_word_list
+
+    (tmp_path / "positive.txt").write_bytes(golden.POSITIVE_FILE.encode() + b"odd\r\n")
+    (tmp_path / "negative.txt").write_bytes(golden.NEGATIVE_FILE.encode())
+    lines = read_word_list(spark, str(tmp_path / "positive.txt"), "positive").unionByName(
+        read_word_list(spark, str(tmp_path / "negative.txt"), "negative"))
+    got = {(r["list_name"], r["word"]): (r["occurrences"], r["first_line"])
+           for r in lex.lexicon_entries(lines).collect()}
+    assert got == {("positive", "good"): (2, 1), ("positive", "great"): (1, 2), ("positive", "sharp"): (1, 4),
+                   ("positive", "Top"): (1, 5), ("positive", "odd"): (1, 6),
+                   ("negative", "bad"): (1, 1), ("negative", "flat"): (1, 2), ("negative", "sharp"): (1, 3)}
