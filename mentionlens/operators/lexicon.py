@@ -19,11 +19,18 @@ def entry_of_line(line):
     return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def lexicon_entries(lines: DataFrame) -> DataFrame:
-    """One row per distinct ``(list_name, word)`` with line counts and the first line."""
+def lexicon_entries(lines: DataFrame, keep_empty_in: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct ``(list_name, word)`` with line counts and the first line.
+
+    Empty entries are dropped, except in the lists named in ``keep_empty_in``:
+    there the empty word is kept, so every empty token (from doubled, leading or
+    trailing spaces, or an empty text) scores for that list, as a consumer that
+    splits a word-list file on line breaks without dropping the final empty line.
+    """
+    keep = F.col("list_name").isin(*keep_empty_in) if keep_empty_in else F.lit(False)
     return (lines
             .select("list_name", "line_no", entry_of_line(F.col("line")).alias("word"))
-            .where(F.length("word") > 0)
+            .where((F.length("word") > 0) | keep)
             .groupBy("list_name", "word")
             .agg(F.count_distinct("line_no").alias("occurrences"),
                  F.min("line_no").cast("int").alias("first_line")))

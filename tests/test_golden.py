@@ -105,3 +105,14 @@ def test_word_list_files_round_trip(spark, tmp_path):
     assert got == {("positive", "good"): (2, 1), ("positive", "great"): (1, 2), ("positive", "sharp"): (1, 4),
                    ("positive", "Top"): (1, 5), ("positive", "odd"): (1, 6),
                    ("negative", "bad"): (1, 1), ("negative", "flat"): (1, 2), ("negative", "sharp"): (1, 3)}
+
+
+def test_keeping_the_empty_positive_word(spark):
+    # Only the positive list keeps its empty final line: each empty token scores +1.
+    table = lex.scoring_table(lex.lexicon_entries(golden.lexicon_rows(spark), keep_empty_in=("positive",)))
+    scored = score_posts(_posts(spark).select("seq", "ingest_ts", "text"), table, carry=["ingest_ts"])
+    windows = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["sentiment"]
+               for r in metrics.window_totals(scored).collect()}
+    assert windows == {k: v for k, v in zip(golden.WINDOWS, (2, -2, 3, 0, 0))}
+    minutes = {r["dtt"]: r["sentiment"] for r in metrics.minute_totals(scored).collect()}
+    assert minutes == {"2024-01-01 12:00": 3, "2024-01-01 12:01": 0, "2024-01-01 12:03": 0}
