@@ -11,7 +11,8 @@
    ``near`` match.
 
 The index and the small tables of terms and windows are written to the shared
-folder, so Spark knows their true size when it picks join strategies.
+folder.  Terms and windows are broadcast while their counted rows allow it; a larger
+test set is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from mentionlens.session import fresh_folder
 
 NOT_IN_WORDS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+#: Tables of terms or windows are broadcast up to this many rows, about 20 MB.
+BROADCAST_ROWS = 100_000
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -48,6 +51,10 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def _small_side(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def test_windows(items: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """``(item, phrase)`` for each ``window`` consecutive words; a shorter item is one window, one without words none."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)))
@@ -62,7 +69,7 @@ def rarest_terms(windows: DataFrame, docs: DataFrame, text_col: str = "text") ->
     Windows with a term that never occurs cannot match and are left out.
     """
     terms = _written(windows.select(F.explode("phrase").alias("term")).distinct(), "terms")
-    counts = (docs.select(F.explode(words(F.col(text_col))).alias("term")).join(terms, "term")
+    counts = (docs.select(F.explode(words(F.col(text_col))).alias("term")).join(_small_side(terms), "term")
               .groupBy("term").count())
     placed = windows.select("item", "phrase", F.posexplode("phrase").alias("offset", "term")).join(counts, "term", "left")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset"))
@@ -77,7 +84,7 @@ def build_index(docs: DataFrame, terms: DataFrame, reach: int, id_col: str = "do
                           words(F.col(text_col)).alias("words"))
               .select("row", "id", "words", F.posexplode_outer("words").alias("pos", "word")))
     own = F.least("pos", F.lit(reach))
-    found = (tokens.join(terms.select("term").distinct(), F.col("word") == F.col("term"), "left")
+    found = (tokens.join(_small_side(terms.select("term").distinct()), F.col("word") == F.col("term"), "left")
              .where(F.col("term").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
              .select("row", "id", F.greatest(F.coalesce(F.size("words"), F.lit(0)), F.lit(0)).cast("long").alias("n_words"),
                      "term", F.coalesce("pos", F.lit(0)).alias("pos"), own.alias("own"),
@@ -97,7 +104,7 @@ def match_windows(index: PositionalIndex, windows: DataFrame) -> DataFrame:
     first = F.col("own") - F.col("offset") + 1
     exact = (first >= 1) & (F.slice("around", F.greatest(first, F.lit(1)), F.size("phrase")) == F.col("phrase"))
     near = F.size(F.array_except("phrase", "around")) == 0
-    return (index.postings.join(windows, "term")
+    return (index.postings.join(_small_side(windows), "term")
             .select("row", "item", F.when(exact, "phrase").when(near, "near").alias("kind"),
                     (F.col("pos") - F.col("offset")).alias("start"), F.size("phrase").alias("length"))
             .where(F.col("kind").isNotNull()))
