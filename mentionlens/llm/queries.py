@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import (decontamination, exactdedup, folds, language, linededup, mixing, quality, toxicity)
+from mentionlens.llm import (decontamination, exactdedup, folds, jaccardjoin, language, linededup, mixing, quality,
+                              toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of one and a half corpus sizes takes."""
     shares, _ = mixing.mix_sources(_table(spark, folder, "documents"))
     return shares.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the least document it is tied to by texts that share three quarters of their 5-grams."""
+    return jaccardjoin.near_duplicates(_table(spark, folder, "documents"))
