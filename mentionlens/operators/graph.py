@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
                       max_iter: int = 200) -> DataFrame:
     """Ranks of the nodes of weighted edges ``(src, dst, w)``; ranks sum to 1.
@@ -17,11 +18,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     rank(v) = (1 - d) / N + d * (sum over u -> v of rank(u) * w(u, v) / W(u) + D / N)
     where W(u) is u's total outgoing weight and D the rank held by nodes without
     outgoing edges.  Iterates until the largest relative change is below ``tol``;
-    the remaining error is then at most ``tol * d / (1 - d)`` relative.
+    the remaining error is then at most ``tol * d / (1 - d)`` relative.  Raises an
+    error when ``max_iter`` rounds do not get there.
     """
     nodes = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
              .distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
             .checkpoint(eager=True))
@@ -29,7 +33,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = (ranks.join(sources, "id", "left").where(F.col("has_out").isNull())
                 .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         contrib = (norm.join(ranks, norm.src == ranks.id)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1 - damping) / n + damping * dangling / n
@@ -43,39 +47,35 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
                  .first())
         ranks, dangling = new, stats["dangling"]
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` with the least node id of each component, for undirected edges ``(src, dst)``.
 
-    Each round a node takes the least label among itself and its neighbours, then
-    jumps to its label's label (pointer jumping), so labels travel along long
-    paths in a logarithmic number of rounds.  Labels only decrease and always name
-    a node of the same component; at the fixed point every node holds its
-    component's least id.  Each round is two joins and a grouped min.
+    Alternates two steps until the edges no longer change.  Large-star links each
+    node's greater neighbours to the least node it knows; small-star does so with
+    the lesser ones.  Every component shrinks to a star around its least node in at
+    most a squared logarithm of its size in rounds, however long its paths are, and
+    the number of edges never grows.  Nodes known only from an edge to themselves
+    are their own component.
     """
-    both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    labels = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-              .withColumn("label", F.col("id")).checkpoint(eager=True))
-    for i in range(1, max_iter + 1):
-        offers = (both.join(labels, both.src == labels.id)
-                  .groupBy("dst").agg(F.min("label").alias("offer")))
-        # Checkpointed, not just cached: the self-join below would otherwise double
-        # the plan every round.
-        hooked = (labels.join(offers, labels.id == offers.dst, "left")
-                  .select("id", F.col("label").alias("old"),
-                          F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-                  .checkpoint(eager=True))
-        parent = hooked.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (hooked.join(parent, hooked.label == parent.pid, "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-                          "old"))
-        new = jumped.checkpoint(eager=True)
-        changed = new.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    ordered = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    nodes = ordered.select(F.explode(F.array("u", "v")).alias("id")).distinct().checkpoint(eager=True)
+    stars = ordered.where("u != v").distinct().checkpoint(eager=True)
+    seen = None
+    while True:
+        both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = large.checkpoint(eager=True)
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(least.select("u", F.col("m").alias("v"))).distinct())
+        stars = small.checkpoint(eager=True)
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return (nodes.join(stars.withColumnRenamed("u", "id"), "id", "left")
+                    .select("id", F.coalesce("v", "id").alias("component")))
+        seen = state
