@@ -93,38 +93,38 @@ def _describe(texts: list[str | None], n: int, threshold: float) -> dict:
 
 
 def family_links(keys: np.ndarray, sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
-    """Links that join every two sets with a path of similar sets between them, by breadth-first search."""
+    """Links that join every two sets with a path of similar sets between them, by breadth-first search.
+
+    A set meets the others through the holders of its features.  Lists of holders
+    are made anew whenever half of the sets have been reached.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    owner, column = owner[shared], column[shared]
+    features = np.split(column, np.cumsum(sizes)[:-1])
     order = np.argsort(column, kind="stable")
-    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
-    width = 2048
-    cuts = np.searchsorted(column, np.arange(0, (column[-1] + 1 if len(column) else 0) + width, width))
-
-    def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(a), len(b)), np.float32)
-        for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
-            held = np.zeros((len(sets), width), np.float32)
-            held[owner[low:high], column[low:high] - i * width] = 1
-            total += held[a] @ held[b].T
-        return total
-
-    links, left = [], np.arange(len(sets))
-    reached = left[:0]
-    while len(left):
-        if not len(reached):
-            reached, left = left[:1], left[1:]
-            continue
-        now, reached = reached[:256], reached[256:]
-        both = common(now, left)
-        union = sizes[now][:, None] + sizes[left] - both
-        linked = both >= threshold * union - 1e-4
-        hit = linked.any(axis=0)
-        links += zip(keys[now[linked.argmax(axis=0)[hit]]].tolist(), keys[left[hit]].tolist())
-        reached, left = np.concatenate((reached, left[hit])), left[~hit]
+    owner, column = owner[order], column[order]
+    left, waiting, links, listed = np.ones(len(sets), bool), [], [], 2 * len(sets)
+    for start in range(len(sets)):
+        if left[start]:
+            waiting.append(start)
+            left[start] = False
+        while waiting:
+            now, remaining = waiting.pop(), int(left.sum())
+            if not remaining:
+                return links
+            if 2 * remaining <= listed:
+                held, listed = left[owner], remaining
+                owner, column = owner[held], column[held]
+                ends = np.cumsum(np.bincount(column, minlength=len(count)))
+                begins = np.concatenate(([0], ends[:-1]))
+            first, length = begins[features[now]], ends[features[now]] - begins[features[now]]
+            at = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+            common = np.bincount(owner[at], minlength=len(sets))
+            hit = np.flatnonzero(left & (common >= threshold * (sizes + sizes[now] - common) - 1e-9) & (common > 0))
+            links += [(int(keys[now]), int(keys[i])) for i in hit]
+            waiting += hit.tolist()
+            left[hit] = False
     return links
 
 
