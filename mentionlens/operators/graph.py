@@ -61,14 +61,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of edges never grows.  Nodes known only from an edge to themselves
     are their own component.
     """
-    ordered = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    nodes = ordered.select(F.explode(F.array("u", "v")).alias("id")).distinct().checkpoint(eager=True)
-    stars = ordered.where("u != v").distinct().checkpoint(eager=True)
+    # Saved first: the edges may be costly to make, and every round reads them more than once.
+    stars = (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
+             .checkpoint(eager=True))
+    nodes = stars.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    stars = stars.where("u != v")
     seen = None
     while True:
         both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = large.checkpoint(eager=True)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
