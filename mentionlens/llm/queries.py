@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import (decontamination, exactdedup, folds, jaccardjoin, language, linededup, mixing, quality,
-                              toxicity)
+from mentionlens.llm import (decontamination, exactdedup, folds, htmltext, jaccardjoin, language, linededup, mixing,
+                              pseudolikelihood, quality, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the least document it is tied to by texts that share three quarters of their 5-grams."""
     return jaccardjoin.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable the tokens of each document are from both sides, by a model of the whole corpus."""
+    docs = _table(spark, folder, "documents")
+    return pseudolikelihood.score_masked(docs, pseudolikelihood.fit_masked_model(docs))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return htmltext.extract_text(_table(spark, folder, "pages"))
