@@ -4,10 +4,12 @@ graph ranks and components against plain-Python versions, and the classifier."""
 import collections
 import json
 import os
+import random
 
 import numpy as np
 import pytest
 
+from mentionlens.operators.graph import connected_components
 from mentionlens.plans import graph, health, labels, sketches, streams
 from tests import bruteforce as bf
 from tests.conftest import folder
@@ -153,3 +155,11 @@ def test_event_time_stream_emits_final_minutes_only(spark, odd):
     assert len(emitted) == len({r["minute"] for r in emitted})
     for r in emitted:
         assert 0 < r["volume"] <= batch[r["minute"]]
+
+
+def test_components_of_a_long_path(spark):
+    nodes = list(range(5000))
+    random.Random(1).shuffle(nodes)
+    edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (9000, 9000)], "src long, dst long")
+    found = connected_components(edges).collect()
+    assert len(found) == 5001 and {r.component for r in found} == {0, 9000}
