@@ -3,8 +3,8 @@
 A text's set holds the hashes of its word n-grams.  Two texts link when their sets'
 Jaccard similarity reaches a threshold.
 
-1. Signatures.  The feature domain is cut into partitions, twice as many as the
-   least size of a band of sets.  Sets this similar differ in at most k features, so
+1. Signatures.  The feature domain is cut into partitions, half as many as the
+   greatest size of a band of sets.  Sets this similar differ in at most k features, so
    of their non-empty partitions at least one among the first k + 1 is identical:
    its hash is a signature both have.  A set near the end of its band also signs
    for the next one.
@@ -37,11 +37,14 @@ from mentionlens.operators.graph import connected_components
 from mentionlens.session import fresh_folder, shared_root
 
 #: Greatest over least set size of a band.
-BAND = 4
+BAND = 16
 #: Sets compared with each other in one task at most: two blocks.
 BLOCK = 2000
 #: Candidate documents are broadcast up to this many rows, about 20 MB.
 BROADCAST_ROWS = 500_000
+#: The search for families calls sets by this many bits of their keys, to shuffle less.  Two sets of one name only
+#: mean a few more comparisons.
+NAME_BITS = 40
 
 
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -71,7 +74,7 @@ def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
     bands = {int(np.log(s) / np.log(BAND) + 1e-9) for s in (size, size / threshold)}
     found = []
     for band in bands:
-        partitions = np.uint64(2 * BAND ** band)
+        partitions = np.uint64(BAND ** (band + 1) // 2)
         place = ((grams >> np.uint64(32)) * partitions) >> np.uint64(32)
         firsts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         sums = np.add.reduceat(wa.scramble(grams), firsts)[:allowed + 1]
@@ -130,24 +133,25 @@ def family_links(keys: np.ndarray, sets: list[np.ndarray], threshold: float) ->
 
 def _families(described: DataFrame, threshold: float) -> DataFrame:
     """``(key, family)`` of the sets that share enough signatures with others."""
-    signed = described.where("signatures is not null")
-    pairs = signed.select("key", F.explode("signatures").alias("signature"))
-    shared = (pairs.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n"))
+    signed = described.where("signatures is not null").withColumn("name", F.shiftrightunsigned("key", 64 - NAME_BITS))
+    pairs = signed.select("name", F.explode("signatures").alias("signature")).select("signature", "name")
+    shared = (pairs.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n"))
               .where("a != b").select("signature", "n"))
+    sizes = signed.groupBy("name").agg(F.min("n_shingles").alias("size"))
     allowed = F.floor(F.col("size") * (1 - threshold) / threshold + 1e-9) + 1
-    rarest = Window.partitionBy("key").orderBy("n", "signature")
-    held = (signed.select("key", F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
-            .join(shared, "signature").distinct()
+    rarest = Window.partitionBy("name").orderBy("n", "signature")
+    held = (pairs.join(shared, "signature").distinct().join(sizes, "name")
             .withColumn("rank", F.row_number().over(rarest))
-            .withColumn("total", F.count("*").over(Window.partitionBy("key")))
+            .withColumn("total", F.count("*").over(Window.partitionBy("name")))
             .withColumn("need", F.greatest(F.floor(allowed / 4), F.lit(1)))
-            .where(F.col("rank") <= F.col("total") - F.col("need") + 1).select("key", "signature"))
+            .where(F.col("rank") <= F.col("total") - F.col("need") + 1).select("name", "signature"))
     path = fresh_folder(described.sparkSession, "evidence")
     held.write.parquet(path)
     held = described.sparkSession.read.parquet(path)
-    first = held.groupBy("signature").agg(F.min("key").alias("first"))
-    edges = held.join(first, "signature").where("key != first").select(F.col("key").alias("src"), F.col("first").alias("dst"))
-    return connected_components(edges.distinct()).select(F.col("id").alias("key"), F.col("component").alias("family"))
+    first = held.groupBy("signature").agg(F.min("name").alias("first"))
+    edges = held.join(first, "signature").where("name != first").select(F.col("name").alias("src"), F.col("first").alias("dst"))
+    found = connected_components(edges.distinct()).select(F.col("id").alias("name"), F.col("component").alias("family"))
+    return signed.select("key", "name").distinct().join(found, "name").select("key", "family")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col: str = "doc_id",
