@@ -37,7 +37,7 @@ from mentionlens.operators.graph import connected_components
 from mentionlens.session import fresh_folder, shared_root
 
 #: Greatest over least set size of a band.
-BAND = 16
+BAND = 4
 #: Sets compared with each other in one task at most: two blocks.
 BLOCK = 2000
 #: Candidate documents are broadcast up to this many rows, about 20 MB.
