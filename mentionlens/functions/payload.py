@@ -3,7 +3,11 @@
 A payload is decoded once into a ``VARIANT`` (Spark's binary semi-structured
 type), and every field is then read from it with an exact JSON type check: an
 integer field must hold a JSON integer, a string field a JSON string.  Parsing is
-strict: single quotes, cut-off documents and duplicate names are rejected.
+strict: single quotes, cut-off documents and text after the document are rejected.
+
+The parser stops after the first value it finds.  So a payload is parsed as the first
+element of an array whose second element is the payload's hash: only a payload that is
+one whole value leaves the hash in second place.
 """
 
 from __future__ import annotations
@@ -16,40 +20,47 @@ TEXT_TYPE_PREFIX = "DECIMAL"
 
 
 def parse_strict_json(value: Column) -> Column:
-    """Variant of a UTF-8 JSON payload; null when empty, not UTF-8 or not strict JSON."""
+    """Variant of a UTF-8 JSON payload and its hash; null when empty, not UTF-8 or not strict JSON."""
     text = value.cast("string")
     usable = value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text)
-    return F.when(usable, F.try_parse_json(text))
+    checked = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+    return F.when(usable, F.try_parse_json(checked))
+
+
+def _inside(path: str) -> str:
+    """A path of the payload as a path of the array it was parsed in."""
+    return "$[0]" + path.removeprefix("$")
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the payload parsed and its top-level value is an object."""
-    return parsed.isNotNull() & value.cast("string").rlike(r"^[ \t\n\r]*\{")
+    """True when the payload is one object and nothing else."""
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.coalesce(whole & value.cast("string").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
 def json_type(parsed: Column, path: str) -> Column:
     """JSON type name at ``path`` ('STRING', 'BIGINT', 'VOID', ...); null when absent."""
-    return F.schema_of_variant(F.variant_get(parsed, path, "variant"))
+    return F.schema_of_variant(F.variant_get(parsed, _inside(path), "variant"))
 
 
 def json_string(parsed: Column, path: str) -> Column:
     """The string at ``path`` when it is a JSON string, else null."""
-    return F.when(json_type(parsed, path) == "STRING", F.variant_get(parsed, path, "string"))
+    return F.when(json_type(parsed, path) == "STRING", F.variant_get(parsed, _inside(path), "string"))
 
 
 def json_int(parsed: Column, path: str) -> Column:
     """The integer at ``path`` when it is a JSON integer that fits 64 bits, else null."""
-    return F.when(json_type(parsed, path) == "BIGINT", F.variant_get(parsed, path, "bigint"))
+    return F.when(json_type(parsed, path) == "BIGINT", F.variant_get(parsed, _inside(path), "bigint"))
 
 
 def json_has_key(parsed: Column, path: str) -> Column:
     """True when the key at ``path`` exists, whatever its value (JSON null included)."""
-    return F.variant_get(parsed, path, "variant").isNotNull()
+    return F.variant_get(parsed, _inside(path), "variant").isNotNull()
 
 
 def json_is_object_at(parsed: Column, path: str) -> Column:
     """True when ``path`` holds a JSON object."""
-    return F.coalesce(F.try_variant_get(parsed, path, "map<string,variant>").isNotNull(), F.lit(False))
+    return F.coalesce(F.try_variant_get(parsed, _inside(path), "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def json_text(parsed: Column, path: str = "$.text") -> Column:
@@ -61,13 +72,13 @@ def json_text(parsed: Column, path: str = "$.text") -> Column:
     kind = json_type(parsed, path)
     exact = kind.isin("STRING", "BIGINT")
     decimal = kind.isin("DOUBLE", "FLOAT") | kind.startswith(TEXT_TYPE_PREFIX)
-    return (F.when(exact, F.variant_get(parsed, path, "string"))
-            .when(decimal, F.variant_get(parsed, path, "double").cast("string")))
+    return (F.when(exact, F.variant_get(parsed, _inside(path), "string"))
+            .when(decimal, F.variant_get(parsed, _inside(path), "double").cast("string")))
 
 
 def json_int_ids(parsed: Column, path: str) -> Column:
     """Distinct integer ``id`` values of the objects in the array at ``path``."""
-    items = F.try_variant_get(parsed, path, "array<variant>")
+    items = F.try_variant_get(parsed, _inside(path), "array<variant>")
     ids = F.transform(items, lambda item: F.when(
         F.schema_of_variant(F.variant_get(item, "$.id", "variant")) == "BIGINT",
         F.variant_get(item, "$.id", "bigint")))

@@ -40,6 +40,8 @@ MINUTES = {"2024-01-01 12:00": (5, 1), "2024-01-01 12:01": (1, 0), "2024-01-01 1
 AWKWARD = [
     (b'{"text":', "malformed"), (b"[1]", "malformed"), (b"null", "malformed"),
     (b"{'text':'x'}", "malformed"), (b"", "malformed"), (b"\xff", "malformed"), (None, "malformed"),
+    (b'{"text":"x"}garbage', "malformed"), (b'{"text":"a"}{"text":"b"}', "malformed"),
+    (b'{"text":"a"},{"text":"b"}', "malformed"), (b'{"text":"a"}]', "malformed"),
     (b'{"limit":{"track":5}}', "missing_text"), (b'{"text":null}', "missing_text"),
     (b'{"Text":"x"}', "missing_text"), (b'{"text":{"a":1}}', "missing_text"), (b'{"text":true}', "missing_text"),
     (b'{"text":"x"}', "accepted"), (b'{"text":"x","user":3}', "accepted"), (b'{"text":7}', "accepted"),
