@@ -5,14 +5,14 @@ Jaccard similarity reaches a threshold.
 
 1. Signatures.  The feature domain is cut into partitions, half as many as the
    greatest size of a band of sets.  Sets this similar differ in at most k features, so
-   of their non-empty partitions at least one among the first k + 1 is identical:
-   its hash is a signature both have.  A set near the end of its band also signs
-   for the next one.
-2. Evidence.  Signatures nobody shares are dropped.  Linked sets share a good part of
-   their signatures (over half, on average, even at the threshold), so sets that
-   share under a quarter with anybody are dropped, and of the others' signatures
-   the most frequent quarter.  This keeps a passage that thousands of unrelated
-   texts quote from tying them together.
+   of the first k + m non-empty partitions at least m are identical: their hashes
+   are signatures both have.  A set near the end of its band also signs for the next
+   one.  A set with at most k non-empty partitions signs its first k + 1 features too.
+2. Evidence.  Signatures nobody shares are dropped, then sets that share fewer than
+   the m signatures every link has, and of the others' signatures the m - 1 most
+   frequent: the rest still holds one that both sides of a link keep.  So no link is
+   lost, while a passage that thousands of unrelated texts quote does not tie them
+   together.
 3. Families.  Sets that still share a signature form a family, found by linking each
    to the least holder of the signature, never pair by pair.
 4. Links.  Inside a family, in blocks, a breadth-first search compares exact sets:
@@ -67,30 +67,46 @@ def set_key(grams: np.ndarray) -> int:
     return int(wa.scramble(np.array([total])).view(np.int64)[0])
 
 
-def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """The partition signatures of a set; similar sets have one in common."""
+def _most_differing(size: float, threshold: float) -> int:
+    """How many features at most differ between a set of this size and a similar one that is no smaller."""
+    return int(size * (1 - threshold) / threshold + 1e-9)
+
+
+def _spare(size: float, threshold: float) -> int:
+    """How many signatures a set has beyond those that differing features can spoil."""
+    return 1 + _most_differing(size, threshold) // 4
+
+
+def signatures(grams: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """The partition signatures of a set, and how many of them every similar set has too."""
     size = len(grams)
-    allowed = int(size * (1 - threshold) / threshold + 1e-9)
+    allowed = _most_differing(size, threshold)
+    # A similar set may be smaller and then has fewer to spare.
+    common = _spare(np.ceil(size * threshold - 1e-9), threshold)
     bands = {int(np.log(s) / np.log(BAND) + 1e-9) for s in (size, size / threshold)}
     found = []
     for band in bands:
         partitions = np.uint64(BAND ** (band + 1) // 2)
         place = ((grams >> np.uint64(32)) * partitions) >> np.uint64(32)
         firsts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        sums = np.add.reduceat(wa.scramble(grams), firsts)[:allowed + 1]
-        found.append(wa.scramble(sums + place[firsts][:allowed + 1] * np.uint64(0x9E3779B97F4A7C15) + partitions))
-    return np.concatenate(found).view(np.int64)
+        signed = allowed + _spare(size, threshold)
+        sums = np.add.reduceat(wa.scramble(grams), firsts)[:signed]
+        found.append(wa.scramble(sums + place[firsts][:signed] * np.uint64(0x9E3779B97F4A7C15) + partitions))
+        common = min(common, len(firsts) - allowed)
+        if len(firsts) <= allowed:
+            found.append(wa.scramble(grams[:allowed + 1] ^ partitions))
+    return np.concatenate(found).view(np.int64), max(common, 1)
 
 
 def _describe(texts: list[str | None], n: int, threshold: float) -> dict:
     """Size, key and signatures of each text's set; of equal sets in a batch only the first signs."""
-    out: dict = {"n_shingles": [], "key": [], "signatures": []}
+    out: dict = {"n_shingles": [], "key": [], "signatures": [], "common": []}
     seen = set()
     for grams in ngram_sets(texts, n):
         key = set_key(grams) if len(grams) else None
-        out["n_shingles"].append(len(grams))
-        out["key"].append(key)
-        out["signatures"].append(None if key is None or key in seen else signatures(grams, threshold))
+        signed, common = (None, None) if key is None or key in seen else signatures(grams, threshold)
+        for name, value in zip(out, (len(grams), key, signed, common)):
+            out[name].append(value)
         seen.add(key)
     return out
 
@@ -131,19 +147,17 @@ def family_links(keys: np.ndarray, sets: list[np.ndarray], threshold: float) ->
     return links
 
 
-def _families(described: DataFrame, threshold: float) -> DataFrame:
+def _families(described: DataFrame) -> DataFrame:
     """``(key, family)`` of the sets that share enough signatures with others."""
     signed = described.where("signatures is not null").withColumn("name", F.shiftrightunsigned("key", 64 - NAME_BITS))
     pairs = signed.select("name", F.explode("signatures").alias("signature")).select("signature", "name")
     shared = (pairs.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n"))
               .where("a != b").select("signature", "n"))
-    sizes = signed.groupBy("name").agg(F.min("n_shingles").alias("size"))
-    allowed = F.floor(F.col("size") * (1 - threshold) / threshold + 1e-9) + 1
+    needs = signed.groupBy("name").agg(F.min("common").alias("need"))
     rarest = Window.partitionBy("name").orderBy("n", "signature")
-    held = (pairs.join(shared, "signature").distinct().join(sizes, "name")
+    held = (pairs.join(shared, "signature").distinct().join(needs, "name")
             .withColumn("rank", F.row_number().over(rarest))
             .withColumn("total", F.count("*").over(Window.partitionBy("name")))
-            .withColumn("need", F.greatest(F.floor(allowed / 4), F.lit(1)))
             .where(F.col("rank") <= F.col("total") - F.col("need") + 1).select("name", "signature"))
     path = fresh_folder(described.sparkSession, "evidence")
     held.write.parquet(path)
@@ -167,11 +181,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col
     spark = docs.sparkSession
     shared_root(spark)
     path = fresh_folder(spark, "signatures")
-    map_texts(docs, id_col, text_col, "n_shingles long, key long, signatures array<long>",
+    map_texts(docs, id_col, text_col, "n_shingles long, key long, signatures array<long>, common int",
               lambda texts: _describe(texts, n, threshold)).withColumnRenamed(id_col, "id").write.parquet(path)
     described = spark.read.parquet(path)
     named = described.where("id is not null and key is not null")
-    families = _families(named, threshold)
+    families = _families(named)
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     families = families.join(sizes, "family").checkpoint(eager=True)
     holders = (named.select("id", "key").join(families.select("key"), "key").groupBy("key").agg(F.min("id").alias("id"))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from mentionlens.llm import exactdedup, jaccardjoin, linededup
@@ -86,3 +87,16 @@ def test_empty_tables(spark):
     assert exactdedup.mark_exact_duplicates(none).count() == 0
     assert linededup.drop_repeated_lines(none).count() == 0
     assert jaccardjoin.near_duplicates(none).count() == 0
+
+
+def test_similar_sets_share_the_signatures_they_must():
+    """No pair of sets at the threshold may miss the number of common signatures that the search asks for."""
+    draw = np.random.default_rng(7)
+    for size in [*range(1, 70), *range(70, 400, 7)] * 20:
+        union = draw.permutation(np.unique(draw.integers(0, 2 ** 64, int(size / 0.75 + 1e-9), dtype=np.uint64)))
+        differing = len(union) - size
+        own = int(draw.integers(0, differing + 1))
+        one = np.sort(union[:size + own])
+        other = np.sort(np.concatenate([union[:size], union[size + own:]]))
+        (signed, common), (other_signed, other_common) = (jaccardjoin.signatures(s, 0.75) for s in (one, other))
+        assert len(np.intersect1d(signed, other_signed)) >= max(common, other_common)
