@@ -151,8 +151,8 @@ def _families(described: DataFrame) -> DataFrame:
     """``(key, family)`` of the sets that share enough signatures with others."""
     signed = described.where("signatures is not null").withColumn("name", F.shiftrightunsigned("key", 64 - NAME_BITS))
     pairs = signed.select("name", F.explode("signatures").alias("signature")).select("signature", "name")
-    shared = (pairs.groupBy("signature").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n"))
-              .where("a != b").select("signature", "n"))
+    # Copies of one set count as sharing too: telling them apart would shuffle every signature with its names.
+    shared = pairs.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     needs = signed.groupBy("name").agg(F.min("common").alias("need"))
     rarest = Window.partitionBy("name").orderBy("n", "signature")
     held = (pairs.join(shared, "signature").distinct().join(needs, "name")
