@@ -63,17 +63,21 @@ def json_is_object_at(parsed: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(parsed, _inside(path), "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def json_text(parsed: Column, path: str = "$.text") -> Column:
-    """The post text: a JSON string as decoded, or a JSON number as its text.
+def _as_written(value: Column, number: Column) -> Column:
+    """The digits of a payload's numeric ``text``; the parser keeps only its value, so that picks among all such keys."""
+    written = F.regexp_extract_all(value.cast("string"), F.lit(r'"text"\s*:\s*(-?[0-9][-+.0-9eE]*)'), 1)
+    same = F.filter(written, lambda digits: digits.try_cast("double") == number)
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), number.cast("string"))
 
-    Integers keep their digits; other numbers are written in their shortest
-    round-trip decimal form (``0.0``, ``7.1``), as JSON writers print them.
-    """
+
+def json_text(value: Column, parsed: Column) -> Column:
+    """The post text: a JSON string as decoded, or a JSON number with the digits it is written in."""
+    path = "$.text"
     kind = json_type(parsed, path)
     exact = kind.isin("STRING", "BIGINT")
     decimal = kind.isin("DOUBLE", "FLOAT") | kind.startswith(TEXT_TYPE_PREFIX)
     return (F.when(exact, F.variant_get(parsed, _inside(path), "string"))
-            .when(decimal, F.variant_get(parsed, _inside(path), "double").cast("string")))
+            .when(decimal, _as_written(value, F.variant_get(parsed, _inside(path), "double"))))
 
 
 def json_int_ids(parsed: Column, path: str) -> Column:

@@ -10,8 +10,9 @@ runs it once over the whole log and the streaming job once per micro-batch.
 
 Metric rows are additive partials: a window's total is the sum of its rows over
 all batches, so late rows simply add another partial.  Every table is
-partitioned by ``batch_id`` and written with dynamic partition overwrite, so a
-replayed batch replaces its own rows and never doubles them.
+partitioned by ``batch_id``, and a batch overwrites its own partition only, so a
+replayed batch replaces its own rows, never doubles them, and clears them when it no
+longer has any.
 """
 
 from __future__ import annotations
@@ -99,7 +100,6 @@ def write_outputs(outputs: ConsumerOutputs, out_root: str, batch_id: int | str)
     file; the archive and rejects keep their task parallelism.
     """
     paths = table_paths(out_root)
-    tag = F.lit(str(batch_id)).alias("batch_id")
     frames = {
         "archive": outputs.archive,
         "sentiment": outputs.sentiment.coalesce(1),
@@ -109,9 +109,7 @@ def write_outputs(outputs: ConsumerOutputs, out_root: str, batch_id: int | str)
 
     try:
         for name, frame in frames.items():
-            (frame.select("*", tag).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(paths[name]))
+            frame.write.mode("overwrite").parquet(f"{paths[name]}/batch_id={batch_id}")
     finally:
         outputs.release()
 

@@ -65,7 +65,7 @@ def decode_messages(log: DataFrame, extra_fields: Sequence[str] = (),
                               P.parse_strict_json(F.col("value")).alias(_PAYLOAD))
     v = F.col(_PAYLOAD)
     is_object = P.is_json_object(F.col("_value"), v)
-    text = P.json_text(v)
+    text = P.json_text(F.col("_value"), v)
     status = (F.when(~is_object, F.lit(MALFORMED))
               .when(text.isNull(), F.lit(MISSING_TEXT))
               .otherwise(F.lit(ACCEPTED)))

@@ -47,6 +47,8 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
     """
     shared_root(spark)
     if path_exists(spark, path):
+        # Saved first: the updates may be costly to make, and the merge reads them three times.
+        updates = updates.checkpoint(eager=True)
         old = spark.read.schema(schema).parquet(path)
         touched = updates.select(partition_col).distinct()
         kept = (old.join(touched, partition_col, "left_semi")
@@ -59,9 +61,15 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
 
 
 def write_version(spark: SparkSession, root: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version under ``root`` and point readers at it atomically."""
+    """Write ``df`` as a new version under ``root`` and point readers at it atomically.
+
+    A run that stopped before it moved the pointer leaves a version nobody reads; its
+    number is passed over.
+    """
     current = current_version(spark, root)
     version = 0 if current is None else current + 1
+    while path_exists(spark, f"{root.rstrip('/')}/v={version}"):
+        version += 1
     target = f"{root.rstrip('/')}/v={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:

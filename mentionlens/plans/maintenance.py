@@ -161,13 +161,16 @@ def archive_sentiment_backfill(spark: SparkSession, folder: str, table: str | No
 def publish_messages_by_topic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Republish raw messages unchanged into a folder partitioned by topic.
 
-    Copies with the same ``seq`` are written once; each topic partition is replaced
-    whole, so publishing the same input again leaves the folder unchanged.
+    Only messages whose ``seq`` the folder does not hold yet are appended, each once.
+    So publishing the same input again adds nothing, the parts of a log can be
+    published one after another, and a stream on the folder gets each message once.
     """
     target = target or fresh_folder(spark, "published")
     log = Inputs(spark, folder).messages()
-    (msg.distinct_messages(log).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(target))
+    if TB.path_exists(spark, target):
+        held = spark.read.schema(schemas.MESSAGE_LOG).parquet(target).select("seq")
+        log = log.join(held, "seq", "left_anti").select(*schemas.MESSAGE_LOG.fieldNames())
+    msg.distinct_messages(log).write.mode("append").partitionBy("topic").parquet(target)
     stored = spark.read.schema(schemas.MESSAGE_LOG).parquet(target)
     return stored.select(*schemas.MESSAGE_LOG.fieldNames())
 

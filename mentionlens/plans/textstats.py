@@ -89,8 +89,8 @@ def source_app_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of accepted posts per posting application (null when unknown)."""
     posts = _accepted(spark, folder, ["seq", "source"], extra=["source"])
     per_app = posts.groupBy(app_name(F.col("source")).alias("app")).agg(F.count("*").alias("posts"))
-    # One row per application: the share's total is a window over that small result.
-    return per_app.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
+    # Posts name their application freely, so there may be many: the total is a sum of its own, not one window over all.
+    return per_app.withColumn("share", F.col("posts") / per_app.select(F.sum("posts")).scalar())
 
 
 def language_mix_hourly(spark: SparkSession, folder: str) -> DataFrame:

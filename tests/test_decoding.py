@@ -2,9 +2,11 @@
 
 import pytest
 
+from mentionlens.operators import messages as msg
 from mentionlens.plans import core
 from tests import bruteforce as bf
 from tests.conftest import folder
+from tests.golden import log_rows
 
 CASES = ["odd", "sf0.01"]
 
@@ -36,3 +38,11 @@ def test_accepted_plus_rejected_is_every_message(spark, odd):
     n_rej = core.message_rejects(spark, odd).count()
     distinct = len({r["seq"] for r in bf.rows(f"{odd}/feed_messages.parquet")})
     assert n_acc + n_rej == distinct
+
+
+def test_numeric_texts_keep_their_digits(spark):
+    payloads = {b'{"text":12345678901234567890123}': "12345678901234567890123", b'{"text":100000000.5}': "100000000.5",
+                b'{"a":{"text":3.50},"text" : 7.10,"b":{"text":9.0}}': "7.10", b'{"text":1e5}': "1e5", b'{"text":7}': "7"}
+    log = log_rows(spark, extra=[(p, None) for p in payloads])
+    found = {r.seq: r.text for r in msg.parsed_posts(log).where("seq >= 100").collect()}
+    assert [found[100 + i] for i in range(len(payloads))] == list(payloads.values())

@@ -1,7 +1,13 @@
 """Maintained tables: running a job again over the same input changes nothing."""
 
+from pyspark.sql import functions as F
+
+from mentionlens.operators import consumer, tables
 from mentionlens.plans import maintenance
 from mentionlens.session import fresh_folder
+from mentionlens.streaming import jobs
+from mentionlens.streaming.source import message_stream
+from tests.golden import lexicon_rows, log_rows, terms_rows
 
 
 def _rows(df):
@@ -32,3 +38,41 @@ def test_minute_merge_and_compaction_reruns(spark, odd):
     compacted = fresh_folder(spark, "compacted")
     first = _rows(maintenance.metric_folder_compaction(spark, odd, compacted))
     assert first == _rows(maintenance.metric_folder_compaction(spark, odd, compacted))
+
+
+def test_parts_of_a_log_are_published_one_after_another(spark, odd):
+    log = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    target = fresh_folder(spark, "published")
+    for half in (0, 1):
+        part = fresh_folder(spark, "part")
+        log.where(F.col("seq") % 2 == half).write.parquet(f"{part}/feed_messages.parquet")
+        for _ in range(2):
+            maintenance.publish_messages_by_topic(spark, part, target)
+    assert _rows(spark.read.parquet(target).select("seq")) == _rows(log.select("seq").distinct())
+
+
+def test_a_version_left_by_a_stopped_run_is_passed_over(spark):
+    root = fresh_folder(spark, "versions")
+    tables.write_version(spark, root, spark.range(1))
+    spark.range(5).write.parquet(f"{root}/v=1")
+    tables.write_version(spark, root, spark.range(3))
+    assert tables.read_current(spark, root, spark.range(0).schema).count() == 3
+
+
+def test_a_batch_that_no_longer_has_rows_is_cleared(spark):
+    root = fresh_folder(spark, "consumed")
+    lexicon, terms = lexicon_rows(spark), terms_rows(spark)
+    consumer.run_batch(log_rows(spark), lexicon, terms, root, "a")
+    assert consumer.read_window_totals(spark, root).count() > 0
+    consumer.run_batch(log_rows(spark), lexicon, terms.where("false"), root, "a")
+    assert consumer.read_window_totals(spark, root).count() == 0
+
+
+def test_a_new_checkpoint_keeps_the_batches_of_earlier_runs(spark):
+    root = fresh_folder(spark, "two-runs")
+    log_rows(spark).write.parquet(f"{root}/source")
+    for run in ("first", "second"):
+        jobs.ingest_stream(message_stream(spark, f"{root}/source"), lexicon_rows(spark), terms_rows(spark),
+                           f"{root}/tables", f"{root}/{run}", available_now=True).awaitTermination()
+    stored = consumer.read_table(spark, f"{root}/tables", "archive")
+    assert stored.count() == 2 * stored.select("seq").distinct().count() > 0

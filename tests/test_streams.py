@@ -58,7 +58,7 @@ def test_ingest_stream_resumes_after_stop_between_writes(spark, odd, monkeypatch
     state = {"failed": False}
 
     def stop_midway(outputs, out_root, batch_id):
-        if batch_id == 2 and not state["failed"]:
+        if batch_id.endswith("-2") and not state["failed"]:
             state["failed"] = True
             # Write two of the four tables, then stop as a crash would.
             partial = consumer.ConsumerOutputs(outputs.archive, outputs.sentiment,
