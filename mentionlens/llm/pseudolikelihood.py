@@ -1,9 +1,12 @@
 """Score texts by masked pseudo-likelihood: how well each token follows from those on both sides.
 
 Tokens are runs of letters and digits, or of other visible characters, in lower
-case.  The vocabulary is the corpus's most frequent tokens; a rarer token counts as
-"some token of about this length".  A small network sums one vector per neighbour
-and side distance, applies tanh, and gives a probability to every vocabulary entry.
+case.  The vocabulary is the corpus's most frequent tokens and, for all others,
+classes of about equal length.  A small network sums one vector per neighbour and side
+distance, applies tanh, and gives a probability to every vocabulary entry.  A token of
+a class gets the class's probability times the token's own share of the class, from
+counts of every token of the corpus.  These stay in a table of their own, which is
+joined by shuffle, so it may grow with the corpus.
 
 Training is data-parallel.  Each task starts from the current weights, masks one
 token in eight of its share of the corpus, learns to predict those, and returns its
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from mentionlens.llm import wordarrays as wa
 from mentionlens.llm.textmap import map_texts
+from mentionlens.session import fresh_folder
 
 KNOWN, SIDE, HIDDEN = 250, 3, 24
 #: Rarer tokens fall into classes by length: up to 2 characters, 4, 6, 9, 13, and longer.
@@ -31,6 +35,8 @@ VOCABULARY = KNOWN + len(LENGTHS) + 1
 NEIGHBOURS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 SHAPES = [(len(NEIGHBOURS), VOCABULARY + 1, HIDDEN), (HIDDEN, VOCABULARY), (VOCABULARY,)]
 MASK_EVERY, BATCH, RATE, ROUNDS = 8, 1024, 0.05, 2
+#: Log-likelihoods are added up as whole numbers of this size, so that sums don't depend on the order of rows.
+UNIT = 2.0 ** -30
 
 
 @dataclass
@@ -39,6 +45,10 @@ class MaskedModel:
     tokens: np.ndarray
     numbers: np.ndarray
     weights: list[np.ndarray]
+    #: how many tokens of the corpus are in each length class
+    class_sizes: np.ndarray
+    #: folder of the table ``(token, n)``, how often the corpus has each token
+    counts: str
 
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,8 +59,8 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return wa.rows_of(starts, text_starts), ends - starts, wa.run_hashes(points, starts, ends)
 
 
-def _numbered(texts: list[str], model: MaskedModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text and vocabulary number of each token, and its neighbours' numbers (a border number outside the text)."""
+def _numbered(texts: list[str], model: MaskedModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and vocabulary number of each token, and its neighbours' numbers (a border number outside the text)."""
     row, length, hashes = _tokens(texts)
     number = KNOWN + np.searchsorted(LENGTHS, length)
     if len(model.tokens):
@@ -60,22 +70,27 @@ def _numbered(texts: list[str], model: MaskedModel) -> tuple[np.ndarray, np.ndar
     numbers = np.pad(number, SIDE, constant_values=VOCABULARY)
     around = np.column_stack([np.where(rows[SIDE + d:len(rows) - SIDE + d] == row,
                                        numbers[SIDE + d:len(rows) - SIDE + d], VOCABULARY) for d in NEIGHBOURS])
-    return row, number, around
+    return row, hashes, number, around
 
 
 def _forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of the vocabulary."""
+    """Hidden layer, and the vocabulary's scores before normalization, 0 for the likeliest entry."""
     vectors, out, bias = weights
-    hidden = np.tanh(sum(vectors[i][around[:, i]] for i in range(len(NEIGHBOURS))))
-    scores = hidden @ out + bias
+    hidden = vectors[0][around[:, 0]]
+    for i in range(1, len(NEIGHBOURS)):
+        hidden += vectors[i][around[:, i]]
+    np.tanh(hidden, out=hidden)
+    scores = hidden @ out
+    scores += bias
     scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return hidden, scores
 
 
 def train_batch(weights: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
     """One step on the masked tokens' log-probability, each weight with its own falling rate."""
-    hidden, logs = _forward(weights, around)
-    error = np.exp(logs)
+    hidden, scores = _forward(weights, around)
+    error = np.exp(scores, out=scores)
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(target)), target] -= 1
     error /= len(target)
     back = (error @ weights[1].T) * (1 - hidden ** 2)
@@ -90,29 +105,37 @@ def train_batch(weights: list[np.ndarray], squares: list[np.ndarray], around: np
 def fit_masked_model(docs: DataFrame, text_col: str = "text") -> MaskedModel:
     """Learn from every text of ``docs``.
 
-    The driver gets the ``KNOWN`` most frequent tokens and, per round, one averaged
-    set of weights.  Without any text all tokens stay equally likely.
+    The driver gets the ``KNOWN`` most frequent tokens, the sizes of the length classes
+    and, per round, one averaged set of weights.  Without any text all tokens stay equally likely.
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_tokens(held)[2] for _, held in wa.text_slices(batch["text"].tolist())]
-            token, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-            yield pd.DataFrame({"token": token.view(np.int64), "n": n.astype(np.int64)})
-
-    top = (texts.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "token").limit(KNOWN).toPandas())
+            found = [_tokens(held)[1:] for _, held in wa.text_slices(batch["text"].tolist())]
+            if found:
+                length, hashes = map(np.concatenate, zip(*found))
+                token, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                yield pd.DataFrame({"token": token.view(np.int64), "kind": np.searchsorted(LENGTHS, length[first]), "n": n})
+
+    path = fresh_folder(docs.sparkSession, "token-counts")
+    (texts.mapInPandas(count, "token long, kind int, n long").groupBy("token", "kind").agg(F.sum("n").alias("n"))
+     .write.parquet(path))
+    counts = docs.sparkSession.read.parquet(path)
+    top = counts.orderBy(F.desc("n"), "token").limit(KNOWN).toPandas()
+    class_sizes = -np.bincount(top["kind"], top["n"], len(LENGTHS) + 1)
+    for kind, n in counts.groupBy("kind").agg(F.sum("n")).collect():
+        class_sizes[kind] += n
     hashes = top["token"].to_numpy(np.int64).view(np.uint64)
     start = np.random.default_rng(3)
     weights = [start.normal(0, 0.1, shape).astype(np.float32) for shape in SHAPES]
-    model = MaskedModel(np.sort(hashes), np.argsort(hashes), weights)
+    model = MaskedModel(np.sort(hashes), np.argsort(hashes), weights, class_sizes, path)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, squares, learned = [w.copy() for w in model.weights], [np.full(s, 1e-8, np.float32) for s in SHAPES], 0
         for batch in batches:
             for _, held in wa.text_slices(batch["text"].tolist()):
-                _, number, around = _numbered(held, model)
+                _, _, number, around = _numbered(held, model)
                 chosen = np.random.default_rng(len(number)).permutation(len(number))[:-(-len(number) // MASK_EVERY)]
                 for a in range(0, len(chosen), BATCH):
                     at = chosen[a:a + BATCH]
@@ -133,23 +156,47 @@ def fit_masked_model(docs: DataFrame, text_col: str = "text") -> MaskedModel:
 
 
 def masked_scores(texts: list[str | None], model: MaskedModel) -> dict:
-    total, tokens = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    """Tokens of each text, their log-likelihood with each rarer token taken as one that the corpus has once, and the rarer tokens."""
+    total, tokens, rarer = np.zeros(len(texts)), np.zeros(len(texts), np.int64), []
     for first, held in wa.text_slices(texts):
-        row, number, around = _numbered(held, model)
+        row, hashes, number, around = _numbered(held, model)
         logs = np.zeros(len(row))
-        for a in range(0, len(row), 8 * BATCH):
-            part = slice(a, a + 8 * BATCH)
-            logs[part] = _forward(model.weights, around[part])[1][np.arange(len(number[part])), number[part]]
+        for a in range(0, len(row), BATCH):
+            part = slice(a, a + BATCH)
+            scores = _forward(model.weights, around[part])[1]
+            logs[part] = scores[np.arange(len(scores)), number[part]]
+            logs[part] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+        rare = number >= KNOWN
+        # One more than the class has: the share of all tokens that the corpus lacks.
+        logs[rare] -= np.log(model.class_sizes + 1)[number[rare] - KNOWN]
         total[first:first + len(held)] = np.bincount(row, weights=logs, minlength=len(held))
         tokens[first:first + len(held)] = np.bincount(row, minlength=len(held))
-    return {"n_tokens": tokens, "log_likelihood": total,
-            "per_token": [t / n if n else None for t, n in zip(total.tolist(), tokens.tolist())]}
+        rarer += np.split(hashes[rare].view(np.int64), np.searchsorted(row[rare], np.arange(1, len(held))))
+    return {"n_tokens": tokens, "units": np.rint(total / UNIT).astype(np.int64), "rarer": rarer}
 
 
 def score_masked(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's id, ``n_tokens``, ``log_likelihood`` (sum over all tokens) and ``per_token``, its mean.
 
-    A missing or empty text has no tokens, likelihood 0 and no mean.
+    A missing or empty text has no tokens, likelihood 0 and no mean.  Repeated rows are
+    each scored.
     """
-    return map_texts(docs, id_col, text_col, "n_tokens long, log_likelihood double, per_token double",
-                     lambda texts: masked_scores(texts, model))
+    keyed = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id")).alias("key"),
+                        F.col(text_col).alias("text"))
+    scored = map_texts(keyed, "key", "text", "n_tokens long, units long, rarer array<long>",
+                       lambda texts: masked_scores(texts, model))
+    # A row per rarer token; the first of each document also carries what the document has once.
+    spread = scored.select("key", "n_tokens", "units", F.posexplode_outer("rarer").alias("nth", "token"))
+    once = F.coalesce("nth", F.lit(0)) == 0
+    # A document without any is spread by its row number, which no token's hash is likely to equal.
+    spread = spread.select("key.row", F.coalesce("token", "key.row").alias("token"), *[F.when(once, F.col(c)).alias(a) for c, a in
+                                                 (("key.id", "id"), ("n_tokens", "n_tokens"), ("units", "units"))])
+    # Tokens that the corpus has once add nothing: log 1 is 0.
+    counts = (docs.sparkSession.read.parquet(model.counts).where("n > 1")
+              .select("token", F.round(F.log("n") / UNIT).cast("long").alias("more")))
+    total = F.sum(F.coalesce("units", F.lit(0)) + F.coalesce("more", F.lit(0))) * UNIT
+    return (spread.join(counts.hint("shuffle_hash"), "token", "left").groupBy("row")
+            .agg(F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("n_tokens"),
+                 total.alias("log_likelihood"))
+            .select(id_col, "n_tokens", "log_likelihood",
+                    F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")).alias("per_token")))

@@ -1,5 +1,6 @@
 """Learned scorers judged on texts they have not seen, and page layout; all texts are made up for the test."""
 
+import math
 import random
 
 import pytest
@@ -53,6 +54,19 @@ def test_usual_order_is_likelier_than_shuffled(spark):
     assert (found[3].n_tokens, found[3].log_likelihood, found[3].per_token) == (0, 0.0, None)
 
 
+def test_rare_words_of_like_length_differ_by_their_counts(spark):
+    common = " ".join(f"w{i}" for i in range(pseudolikelihood.KNOWN))
+    docs = spark.createDataFrame([(i, common + " zebra" * (i < 8) + " okapi" * (i < 2)) for i in range(20)], "doc_id long, text string")
+    model = pseudolikelihood.fit_masked_model(docs)
+    tests = [(1, "w1 zebra w2"), (2, "w1 okapi w2"), (3, "w1 tapir w2"), (None, "w1 zebra w2"), (1, "w1 zebra w2"), (4, "")]
+    rows = pseudolikelihood.score_masked(spark.createDataFrame(tests, docs.schema), model).collect()
+    assert sorted((str(r.doc_id), r.n_tokens) for r in rows) == [("1", 3), ("1", 3), ("2", 3), ("3", 3), ("4", 0), ("None", 3)]
+    found = {r.doc_id: r.log_likelihood for r in rows}
+    assert found[1] == found[None]
+    assert found[1] - found[2] == pytest.approx(math.log(8 / 2))
+    assert found[2] - found[3] == pytest.approx(math.log(2))
+
+
 @pytest.mark.parametrize("html, text", [
     ("<p>One<p>Two <b>b</b>old", "One\n\nTwo bold"),
     ("<ul><li>x<li>y<ol start=3><li>in<li>side</ol></ul>", "- x\n- y\n  3. in\n  4. side"),
