@@ -18,17 +18,20 @@ from mentionlens.llm.textmap import map_texts
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 UNSEEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio",
-          "video", "datalist", "select", "textarea"}
+          "video", "datalist"}
+#: What may stand in a head; any other opening tag, and text, ends it.
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "figure"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
-                   "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "ol", "section",
-                   "summary", "ul"}
+                   "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "ol", "optgroup",
+                   "option", "section", "summary", "ul"}
 #: An opening tag ends these open elements, up to the nearest element named after them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr", "caption"}, {"table"}),
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\r\n\f]+")
@@ -73,6 +76,8 @@ class PageText(HTMLParser):
         self.tables: list[list[list[str]]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         ends, within = IMPLIED_ENDS.get(tag, (set(), set()))
         if tag in BLOCKS and tag not in ("li", "dd", "dt"):
             ends, within = ends | {"p"}, within | {"td", "th", "li", "table", "div"}
@@ -122,9 +127,11 @@ class PageText(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if BLANKS.sub("", data):
+            self._end_head()
         if self.open and self.open[-1][1]:
             return
-        if any(x[0] == "pre" for x in self.open):
+        if any(x[0] in ("pre", "textarea") for x in self.open):
             first, *rest = data.split("\n")
             self.areas[-1].write(first, as_is=True)
             for line in rest:
@@ -133,6 +140,10 @@ class PageText(HTMLParser):
         else:
             self.areas[-1].write(BLANKS.sub(" ", data))
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def _close(self, start: int) -> None:
         """Close the element at ``start`` and all inside it."""
         while len(self.open) > start:

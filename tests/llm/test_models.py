@@ -72,6 +72,10 @@ def test_rare_words_of_like_length_differ_by_their_counts(spark):
     ("<ul><li>x<li>y<ol start=3><li>in<li>side</ol></ul>", "- x\n- y\n  3. in\n  4. side"),
     ("<table><tr><td>a<td>bbb<tr><td>cccc<td>d</table>end", "a     bbb\ncccc  d\n\nend"),
     ("a<div style='display: none'>no<p>no</div><script>var t='</p>'</script><i hidden>no</i>b", "ab"),
-    ("<pre>k\n  v</pre>&amp;<br>x", "k\n  v\n\n&\nx"), (None, ""), ("<td>lost</td></table>", "lost"), ("<p", "<p")])
+    ("<pre>k\n  v</pre>&amp;<br>x", "k\n  v\n\n&\nx"), (None, ""), ("<td>lost</td></table>", "lost"), ("<p", "<p"),
+    ("<html><head><title>no</title><meta charset=utf-8>\n<p>One<p>Two", "One\n\nTwo"),
+    ("<head><style>no</style> plain <b>text</b>", "plain text"), ("<head><noscript><img></noscript><title>no</title></head>x", "x"),
+    ("<p>Size <select><option>S<option selected>M</select> and <textarea>a  note\nof two</textarea>",
+     "Size\nS\nM\nand a  note\nof two")])
 def test_page_layout(html, text):
     assert htmltext.page_text(html) == text
