@@ -2,8 +2,9 @@
 
 1. Targets: every source gets its weight's share of the mix, but at most a set
    number of times its own size; what is over goes to the others by weight.
-2. Blocks: each source's documents are shuffled (by a hash) and cut into blocks of
-   equally many words.
+2. Blocks: each source's documents are shuffled (by a hash of id and text, so the
+   order does not depend on how the table is split) and cut into blocks of equally
+   many words.
 3. Schedule: slot i of the mix is the point ``frac(i * golden ratio)``.  The source
    whose share of the unit interval holds the point owns the slot.  These points are
    spread so evenly that each stretch of the mix has nearly the target shares.
@@ -33,27 +34,30 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], volum
 
     ``weights`` repeat over the sources in code-point order, the missing source last.
     Together the sources give ``volume`` times all words, none over ``max_repeats``
-    times its own.
+    times its own.  The result is in that order too.
     """
     ordered = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
     weight = {s: weights[i % len(weights)] for i, s in enumerate(ordered)}
-    left, free, targets = volume * sum(sizes.values()), set(ordered), {}
+    left, free, targets = volume * sum(sizes.values()), ordered, {}
     while free:
         total = sum(weight[s] for s in free)
-        full = {s for s in free if left * weight[s] / total > max_repeats * sizes[s]}
+        full = [s for s in free if left * weight[s] / total > max_repeats * sizes[s]]
         if not full:
-            return targets | {s: left * weight[s] / total for s in free}
+            targets |= {s: left * weight[s] / total for s in free}
+            break
         targets |= {s: float(max_repeats * sizes[s]) for s in full}
         left -= sum(targets[s] for s in full)
-        free -= full
-    return targets
+        free = [s for s in free if s not in targets]
+    return {s: targets[s] for s in ordered}
 
 
-def place_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """``(row, source_no, block, words)``: the words of each document that lie in each block of its source."""
+def place_blocks(rows: DataFrame, block_words: int) -> DataFrame:
+    """``(row, source_no, block, words)``: the words of each document that lie in each block of its source.
+
+    Documents stand in the order of ``place``, a 64-bit hash.
+    """
     chunks = max(1, -(-rows.count() // ROWS_PER_CHUNK))
-    shuffled = rows.where("size > 0").withColumn("place", F.xxhash64(F.lit(seed), "row"))
-    shuffled = shuffled.withColumn("chunk", F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5) * chunks))
+    shuffled = rows.where("size > 0").withColumn("chunk", F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5) * chunks))
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = (shuffled.groupBy("source_no", "chunk").agg(F.sum("size").alias("words"))
               .select("source_no", "chunk", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before")))
@@ -101,7 +105,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: f
     spark = docs.sparkSession
     path = fresh_folder(spark, "mix")
     (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                 F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                 F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                 F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("place"))
      .write.parquet(path))
     rows = spark.read.parquet(path)
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -111,12 +116,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: f
              for i, s in enumerate(targets)]
     sources = spark.createDataFrame(table, "source_no long, source string, source_size long, target double, blocks long")
     rows = (rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"]))
-            .select("row", "id", rows["source"], "size", "source_no", "source_size", "target"))
+            .select("row", "id", rows["source"], "size", "place", "source_no", "source_size", "target"))
     slots = schedule_slots(spark, round(total / block_words), [t[3] / total for t in table] if total else [1.0])
     mix = (slots.join(F.broadcast(sources.select("source_no", "blocks")), "source_no")
            .where(F.col("rank") < max_repeats * F.col("blocks"))
            .withColumn("block", F.col("rank") % F.col("blocks"))
-           .join(place_blocks(rows.select("row", "source_no", "size"), block_words, seed), ["source_no", "block"])
+           .join(place_blocks(rows.select("row", "source_no", "size", "place"), block_words), ["source_no", "block"])
            .select("slot", "row", "words"))
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     shares = (rows.join(taken, "row", "left")

@@ -29,6 +29,18 @@ def test_targets_stop_at_twice_the_source():
     assert targets == {"a": 20.0, "b": 295 / 3, None: 590 / 3}
 
 
+def test_targets_keep_the_order_of_sources():
+    names = [*"abcdefgh", None]
+    assert list(mixing.source_targets({s: 10 for s in reversed(names)}, (3, 1, 2), 1.5, 2)) == names
+
+
+def test_mix_does_not_depend_on_how_the_table_is_split(spark):
+    docs = [(i, f"w{i} " * (1 + i % 50), "ab"[i % 2]) for i in range(500)] + [(7, "same id", "a"), (None, "no id", "a")] * 2
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    one, many = (sorted(map(str, mixing.mix_sources(t)[0].collect())) for t in (table.coalesce(1), table.repartition(7)))
+    assert one == many
+
+
 def test_mix_comes_near_its_targets_and_is_repeatable(spark):
     docs = [(i, "w " * (i % 90), ["a", "b", "c", None][min(i % 7, 3)], "x") for i in range(3000)] + [(None, None, "a", "x")]
     table = spark.createDataFrame(docs, "doc_id long, text string, source string, block string")
