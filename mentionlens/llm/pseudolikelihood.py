@@ -8,9 +8,9 @@ a class gets the class's probability times the token's own share of the class, f
 counts of every token of the corpus.  These stay in a table of their own, which is
 joined by shuffle, so it may grow with the corpus.
 
-Training is data-parallel.  Each task starts from the current weights, masks one
-token in eight of its share of the corpus, learns to predict those, and returns its
-weights; the average over all tasks starts the next round.  Every document takes
+Training is data-parallel.  Each task starts from the current weights, learns to
+predict every token of its share of the corpus from the tokens around it, and returns
+its weights; the average over all tasks starts the next round.  Every document takes
 part in one round.
 """
 
@@ -34,7 +34,7 @@ LENGTHS = np.array([2, 4, 6, 9, 13])
 VOCABULARY = KNOWN + len(LENGTHS) + 1
 NEIGHBOURS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 SHAPES = [(len(NEIGHBOURS), VOCABULARY + 1, HIDDEN), (HIDDEN, VOCABULARY), (VOCABULARY,)]
-MASK_EVERY, BATCH, RATE, ROUNDS = 8, 1024, 0.05, 2
+BATCH, RATE, ROUNDS = 1024, 0.05, 2
 #: Log-likelihoods are added up as whole numbers of this size, so that sums don't depend on the order of rows.
 UNIT = 2.0 ** -30
 
@@ -94,9 +94,13 @@ def train_batch(weights: list[np.ndarray], squares: list[np.ndarray], around: np
     error[np.arange(len(target)), target] -= 1
     error /= len(target)
     back = (error @ weights[1].T) * (1 - hidden ** 2)
+    # Sum the rows of ``back`` by side distance and neighbour: sorted, each sum is one stretch.
+    cells = (around + np.arange(len(NEIGHBOURS)) * (VOCABULARY + 1)).T.ravel()
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
     vectors = np.zeros_like(weights[0])
-    for i in range(len(NEIGHBOURS)):
-        np.add.at(vectors[i], around[:, i], back)
+    vectors.reshape(-1, HIDDEN)[cells[firsts]] = np.add.reduceat(back[order % len(back)], firsts, axis=0)
     for w, s, g in zip(weights, squares, (vectors, hidden.T @ error, error.sum(axis=0))):
         s += g * g
         w -= RATE * g / (np.sqrt(s) + 1e-6)
@@ -136,7 +140,7 @@ def fit_masked_model(docs: DataFrame, text_col: str = "text") -> MaskedModel:
         for batch in batches:
             for _, held in wa.text_slices(batch["text"].tolist()):
                 _, _, number, around = _numbered(held, model)
-                chosen = np.random.default_rng(len(number)).permutation(len(number))[:-(-len(number) // MASK_EVERY)]
+                chosen = np.random.default_rng(len(number)).permutation(len(number))
                 for a in range(0, len(chosen), BATCH):
                     at = chosen[a:a + BATCH]
                     train_batch(own, squares, around[at], number[at])

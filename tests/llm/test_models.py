@@ -54,6 +54,20 @@ def test_usual_order_is_likelier_than_shuffled(spark):
     assert (found[3].n_tokens, found[3].log_likelihood, found[3].per_token) == (0, 0.0, None)
 
 
+def test_training_predicts_every_token(spark, monkeypatch, tmp_path):
+    seen, train = tmp_path / "seen", pseudolikelihood.train_batch
+
+    def noted(weights, squares, around, target):
+        with seen.open("a") as f:
+            f.write(f"{len(target)}\n")
+        train(weights, squares, around, target)
+
+    monkeypatch.setattr(pseudolikelihood, "train_batch", noted)
+    docs = spark.createDataFrame([(i, "one two three four five") for i in range(50)] + [(50, "six")], "doc_id long, text string")
+    pseudolikelihood.fit_masked_model(docs)
+    assert sum(map(int, seen.read_text().split())) == 251
+
+
 def test_rare_words_of_like_length_differ_by_their_counts(spark):
     common = " ".join(f"w{i}" for i in range(pseudolikelihood.KNOWN))
     docs = spark.createDataFrame([(i, common + " zebra" * (i < 8) + " okapi" * (i < 2)) for i in range(20)], "doc_id long, text string")
