@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import (decontamination, exactdedup, folds, htmltext, jaccardjoin, language, linededup, mixing,
-                              pseudolikelihood, quality, toxicity)
+from mentionlens.llm import (chatlayouts, chattext, decontamination, exactdedup, folds, htmltext, jaccardjoin, language,
+                              linededup, mixing, pseudolikelihood, quality, rankedsearch, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,17 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return htmltext.extract_text(_table(spark, folder, "pages"))
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """Format a log of messages ``(conv_id, turn, role, text)`` and sum up what a reader of the result gets back."""
+    records = messages.select(F.struct("conv_id", "turn").alias("id"),
+                              F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record"))
+    turns = chatlayouts.canonical_turns(records).select("id.conv_id", "id.turn", F.inline("turns"))
+    return chattext.conversation_digests(chattext.format_turns(turns), "conv_id", ["turn"])
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    index = rankedsearch.build_index(_table(spark, folder, "documents"))
+    return rankedsearch.search(index, _table(spark, folder, "benchmark"))
