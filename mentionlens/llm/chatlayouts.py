@@ -26,7 +26,7 @@ class Turns:
     """One turn, or one per element of the list ``each``.
 
     ``role`` is a field, or a fixed role after ``=``.  The texts of the fields
-    ``text`` are joined by an empty line; those that end in ``?`` may be absent.
+    ``text`` that are not empty are joined by an empty line; those that end in ``?`` may be absent.
     """
 
     role: str
@@ -103,7 +103,7 @@ def read_turns(record: Any, layout: Layout) -> list[dict[str, str]]:
     found = []
     for turns in layout.turns:
         for part in record[turns.each] if turns.each else [record]:
-            texts = ["".join(parts) for path in turns.text if (parts := _texts(part, path))]
+            texts = [text for path in turns.text if (text := "".join(_texts(part, path)))]
             if turns.role[0] == "=":
                 role = turns.role[1:]
             else:

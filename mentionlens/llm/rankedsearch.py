@@ -242,7 +242,7 @@ def _every(n: int) -> Column:
 
 def search(index: SearchIndex, items: DataFrame, k: int = 20, id_col: str = "item_id", text_col: str = "text",
            doc_col: str = "doc_id") -> DataFrame:
-    """``(item_id, rank, doc_id, score)``: the ``k`` documents that score highest for each item, equal ones by id.
+    """``(item_id, rank, doc_id, score)``: the ``k`` documents that score highest for each item, equal ones by id, those without one last.
 
     With N documents that have terms, L terms in all of them, a document's n terms and
     a term's tf occurrences in it and df documents, a term weighs
@@ -281,6 +281,6 @@ def search(index: SearchIndex, items: DataFrame, k: int = 20, id_col: str = "ite
 
     meeting = ["share", "pack"]
     found = asked.groupBy(*meeting).cogroup(blocks.groupBy(*meeting)).applyInArrow(meet, schema)
-    best = Window.partitionBy("item").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("item").alias(id_col), "rank", F.col("id").alias(doc_col), "score"))
