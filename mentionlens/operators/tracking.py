@@ -5,24 +5,22 @@ A post is tracked when one of its lower-cased words (runs of letters, digits and
 '_') equals the keyword of a term of the post's own topic that is tracked at the
 post's ingest time.  So '#Kw', 'KW!' and 'kw,' match 'kw' while 'kws' does not.
 
-The terms are few and do not grow with the log.  They are grouped into one array
-per topic and broadcast after a size check, so matching is a map-side array test
-with no shuffle of the posts, whatever the skew between topics.  Beyond the bound,
-the fallback explodes each post's distinct words and shuffle-joins them with the
-terms on (topic, keyword).
+A post is split once, and each of its distinct words is looked up in its topic's
+keywords.  These lie in as many slots as the topic has keywords, numbered by a hash
+of the keyword, so a word meets about one keyword however many are tracked.  The
+lookup is a map-side expression: posts are not shuffled, busy topics need no care,
+and streams need no state.  Topics meet their keywords by an ordinary join, which
+Spark broadcasts as long as the keywords are small by its own measure.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlens.functions.text import keyword_of_term, tracking_words
-from mentionlens.operators.small_tables import fits_broadcast
-
-MAX_BROADCAST_TERMS = 1_000_000
 
 
 def term_keywords(terms: DataFrame) -> DataFrame:
@@ -42,60 +40,55 @@ def tracked_terms_normalized(terms: DataFrame) -> DataFrame:
                   .otherwise(F.max("removed_at")).cast("timestamp").alias("last_removed")))
 
 
-def _active(added, removed, ts):
-    return (added <= ts) & (removed.isNull() | (ts < removed))
-
-
 @dataclass
 class TermIndex:
-    """Normalised terms ready for matching: grouped per topic when small enough to
-    broadcast (``per_topic``), else left for a shuffle join (``keywords``)."""
+    """Per topic, its tracking periods of keywords in hash slots: ``(topic, _slots)``."""
 
-    keywords: DataFrame
-    per_topic: DataFrame | None
+    topics: DataFrame
 
     def unpersist(self) -> None:
-        for df in (self.keywords, self.per_topic):
-            if df is not None:
-                df.unpersist()
+        self.topics.unpersist()
+
+
+def _slot(keyword: Column, slots: Column) -> Column:
+    return F.pmod(F.xxhash64(keyword), slots).cast("int")
 
 
 def term_index(terms: DataFrame, persist: bool = False) -> TermIndex:
     """Prepare ``terms`` for ``track_posts``; ``persist`` keeps them for a long run."""
-    kw = term_keywords(terms)
-    if persist:
-        kw = kw.persist()
-    if fits_broadcast(kw, MAX_BROADCAST_TERMS):
-        per_topic = (kw.groupBy("topic")
-                     .agg(F.collect_list(F.struct("keyword", "added_at", "removed_at")).alias("_terms")))
-        if persist:
-            per_topic = per_topic.persist()
-        return TermIndex(kw, per_topic)
-    return TermIndex(kw, None)
+    period = F.struct("keyword", "added_at", "removed_at")
+    grouped = term_keywords(terms).groupBy("topic").agg(F.collect_list(period).alias("periods"))
+    # One row per period and one per slot, so that empty slots are there too; all stay with their topic.
+    filled = F.transform("periods", lambda t: F.struct(_slot(t["keyword"], F.size("periods")).alias("slot"), t.alias("period")))
+    empty = F.transform(F.sequence(F.lit(0), F.size("periods") - 1),
+                        lambda i: F.struct(i.alias("slot"), F.get("periods", F.lit(-1)).alias("period")))
+    slots = (grouped.select("topic", F.inline(F.concat(filled, empty))).groupBy("topic", "slot")
+             .agg(F.collect_list("period").alias("periods")))
+    topics = (slots.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("slot", "periods"))).alias("slots"))
+              .select("topic", F.col("slots.periods").alias("_slots")))
+    return TermIndex(topics.persist() if persist else topics)
+
+
+def matching_keywords(text: Column, ts: Column, slots: Column) -> Column:
+    """The distinct keywords of ``slots`` that ``text`` holds as words and that are tracked at ``ts``."""
+    def tracked(word: Column) -> Column:
+        periods = F.get(slots, _slot(word, F.size(slots)))
+        return F.exists(periods, lambda t: (t["keyword"] == word) & (t["added_at"] <= ts)
+                        & (t["removed_at"].isNull() | (ts < t["removed_at"])))
+
+    return F.filter(F.array_distinct(tracking_words(text)), tracked)
 
 
 def track_posts(posts: DataFrame, terms: DataFrame | TermIndex, keep_untracked: bool = False) -> DataFrame:
     """Accepted posts that are tracked, with ``keyword``: the least matching keyword.
 
-    ``posts`` needs ``seq``, ``topic``, ``ingest_ts`` and ``text``; all its columns are
-    kept.  Untracked posts are dropped, or kept with a null ``keyword`` when
+    ``posts`` needs ``topic``, ``ingest_ts`` and ``text``; all its columns are kept.
+    Untracked posts are dropped, or kept with a null ``keyword`` when
     ``keep_untracked``.  Works on streams too (the terms are a static side).
     """
     index = terms if isinstance(terms, TermIndex) else term_index(terms)
-    if index.per_topic is not None:
-        joined = posts.join(F.broadcast(index.per_topic), "topic", "left" if keep_untracked else "inner")
-        words = tracking_words(F.col("text"))
-        hits = F.filter(F.col("_terms"), lambda t: _active(t["added_at"], t["removed_at"], F.col("ingest_ts"))
-                        & F.array_contains(words, t["keyword"]))
-        keyword = F.array_min(F.transform(hits, lambda t: t["keyword"]))
-        out = joined.withColumn("keyword", keyword)
-        if not keep_untracked:
-            out = out.where(F.col("keyword").isNotNull())
-        return out.select(*posts.columns, "keyword")
-    kw = index.keywords
-    words = (posts.select("seq", "topic", "ingest_ts",
-                          F.explode(F.array_distinct(tracking_words(F.col("text")))).alias("word")))
-    matched = (words.join(kw, (words.topic == kw.topic) & (words.word == kw.keyword))
-               .where(_active(kw.added_at, kw.removed_at, words.ingest_ts))
-               .groupBy(words.seq).agg(F.min(kw.keyword).alias("keyword")))
-    return posts.join(matched, "seq", "left" if keep_untracked else "inner")
+    joined = posts.join(index.topics, "topic", "left" if keep_untracked else "inner")
+    out = joined.withColumn("keyword", F.array_min(matching_keywords(F.col("text"), F.col("ingest_ts"), F.col("_slots"))))
+    if not keep_untracked:
+        out = out.where(F.col("keyword").isNotNull())
+    return out.select(*posts.columns, "keyword")
