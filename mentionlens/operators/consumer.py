@@ -9,15 +9,18 @@ runs it once over the whole log and the streaming job once per micro-batch.
 * ``rejects``   ``(seq, topic, log_partition, log_offset, ingest_ts, value, reason)``.
 
 Metric rows are additive partials: a window's total is the sum of its rows over
-all batches, so late rows simply add another partial.  Every table is
-partitioned by ``batch_id``, and a batch overwrites its own partition only, so a
-replayed batch replaces its own rows, never doubles them, and clears them when it no
-longer has any.
+all batches, so late rows simply add another partial.  A batch's rows appear in all
+four tables at once, and a replayed batch replaces its own (see ``batchstore``).
+
+The metric tables are partitioned by date.  ``compact_metrics`` adds up what is stored
+so far to one row per minute; series read that, plus the batches that came later.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +29,24 @@ from pyspark.sql import types as T
 
 from mentionlens import schemas
 from mentionlens.functions.timefmt import minute_stamp
+from mentionlens.operators import batchstore, tables
 from mentionlens.operators import lexicon as lex
 from mentionlens.operators import messages as msg
+from mentionlens.operators.metrics import latest_series
 from mentionlens.operators.scoring import prepare_table, score_posts
 from mentionlens.operators.tracking import TermIndex, term_index, track_posts
 
 WINDOW = "10 seconds"
-TABLES = ("archive", "sentiment", "count", "rejects")
+METRICS = ("sentiment", "count")
+
+_DATED_METRIC = T.StructType([*schemas.METRIC_OUT, T.StructField("date", T.DateType())])
+STORED = {"archive": schemas.ARCHIVE_OUT, "sentiment": _DATED_METRIC, "count": _DATED_METRIC,
+          "rejects": schemas.REJECTS_OUT}
+
+#: Compacted metrics: a minute of the metric ``kind``, or of kind ``RUNS`` the name of a run they stand for.
+RUNS = "run"
+MINUTES = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.LongType()),
+                        T.StructField("kind", T.StringType()), T.StructField("date", T.DateType())])
 
 
 @dataclass
@@ -89,27 +103,22 @@ def consume(decoded: DataFrame, table: DataFrame, terms: DataFrame | TermIndex,
     return ConsumerOutputs(archive, sentiment, count, rejects, (tracked, per_window))
 
 
-def table_paths(out_root: str) -> dict[str, str]:
-    return {name: f"{out_root.rstrip('/')}/{name}" for name in TABLES}
-
-
 def write_outputs(outputs: ConsumerOutputs, out_root: str, batch_id: int | str) -> None:
     """Write the four tables for one batch, replacing that batch's earlier rows.
 
     The metric frames are small (one row per window), so each is written as one
-    file; the archive and rejects keep their task parallelism.
+    file per date; the archive and rejects keep their task parallelism.
     """
-    paths = table_paths(out_root)
+    date = F.to_date("window_start").alias("date")
     frames = {
         "archive": outputs.archive,
-        "sentiment": outputs.sentiment.coalesce(1),
-        "count": outputs.count.coalesce(1),
+        "sentiment": outputs.sentiment.select("*", date).coalesce(1),
+        "count": outputs.count.select("*", date).coalesce(1),
         "rejects": outputs.rejects,
     }
-
     try:
-        for name, frame in frames.items():
-            frame.write.mode("overwrite").parquet(f"{paths[name]}/batch_id={batch_id}")
+        batchstore.write_batch(outputs.archive.sparkSession, out_root, batch_id, frames,
+                               {"sentiment": ["date"], "count": ["date"]})
     finally:
         outputs.release()
 
@@ -131,21 +140,69 @@ def run_batch(raw: DataFrame, lexicon_lines: DataFrame, terms: DataFrame, out_ro
 
 def read_window_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Per 10-second window: the stored count and sentiment partials added up."""
-    paths = table_paths(out_root)
-    sent = spark.read.schema(_with_batch(schemas.METRIC_OUT)).parquet(paths["sentiment"])
-    count = spark.read.schema(_with_batch(schemas.METRIC_OUT)).parquet(paths["count"])
-    s = sent.groupBy("window_start").agg(F.sum("value").cast("bigint").alias("sentiment"))
-    c = count.groupBy("window_start").agg(F.sum("value").cast("bigint").alias("volume"))
+    s = (read_table(spark, out_root, "sentiment").groupBy("window_start")
+         .agg(F.sum("value").cast("bigint").alias("sentiment")))
+    c = (read_table(spark, out_root, "count").groupBy("window_start")
+         .agg(F.sum("value").cast("bigint").alias("volume")))
     return (c.join(s, "window_start", "left")
             .select("window_start", minute_stamp(F.col("window_start")).alias("dtt"), "volume",
                     F.coalesce("sentiment", F.lit(0)).cast("bigint").alias("sentiment")))
 
 
 def read_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    schema = {"archive": schemas.ARCHIVE_OUT, "sentiment": schemas.METRIC_OUT,
-              "count": schemas.METRIC_OUT, "rejects": schemas.REJECTS_OUT}[name]
-    return spark.read.schema(_with_batch(schema)).parquet(table_paths(out_root)[name])
+    """All rows that committed batches hold of one of the four tables."""
+    return batchstore.read_runs(spark, out_root, name, STORED[name], batchstore.committed_runs(spark, out_root))
+
 
+def compact_metrics(spark: SparkSession, out_root: str) -> None:
+    """Store the metrics of all batches so far as one row per metric and minute.
 
-def _with_batch(schema):
-    return T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())])
+    The new rows and the names of the runs they stand for are swapped in together, so
+    a reader counts each batch once, before, during and after.  The batches' own rows
+    stay, as window totals are read from them.
+    """
+    runs = batchstore.committed_runs(spark, out_root)
+    parts = [spark.createDataFrame([(run, None, RUNS, None) for run in runs], MINUTES)]
+    for metric in METRICS:
+        rows = batchstore.read_runs(spark, out_root, metric, STORED[metric], runs)
+        parts.append(rows.groupBy(F.col("dtt").alias("name"), "date").agg(F.sum("value").alias("value"))
+                     .select("name", "value", F.lit(metric).alias("kind"), "date"))
+    minutes = reduce(DataFrame.unionByName, parts).repartition("kind", "date")
+    tables.write_version(spark, f"{out_root.rstrip('/')}/minutes", minutes, partition_by=["kind", "date"])
+
+
+def stored_minutes(spark: SparkSession, out_root: str, metric: str) -> DataFrame:
+    """Partial sums ``(dtt, value, date)`` of a metric: compacted minutes and the windows of later batches.
+
+    Once a compacted batch has been run again, all batches are read instead until the
+    next compaction.
+    """
+    runs = batchstore.committed_runs(spark, out_root)
+    compacted = tables.read_current(spark, f"{out_root.rstrip('/')}/minutes", MINUTES)
+    held = {row.name for row in compacted.where(F.col("kind") == RUNS).select("name").collect()}
+    if not held <= set(runs):
+        held = set()
+    later = batchstore.read_runs(spark, out_root, metric, STORED[metric], [run for run in runs if run not in held])
+    later = later.select("dtt", "value", "date")
+    if not held:
+        return later
+    return (compacted.where(F.col("kind") == metric).select(F.col("name").alias("dtt"), "value", "date")
+            .unionByName(later))
+
+
+def stored_series(spark: SparkSession, out_root: str, metric: str, n: int) -> DataFrame:
+    """The newest ``n`` minutes of a stored metric that have rows, oldest first, as ``(pos, f, s)``.
+
+    Dates are read from the newest backwards, four times as many at each step, and
+    only until they hold ``n`` minutes.  Which dates there are is told by file names.
+    """
+    rows = stored_minutes(spark, out_root, metric)
+    dates = sorted({found[1] for file in rows.inputFiles() if (found := re.search(r"/date=([0-9-]{10})/", file))}, reverse=True)
+    days = 1
+    while days < len(dates):
+        newest = rows.where(F.col("date") >= F.lit(dates[days - 1]).cast("date"))
+        if newest.select("dtt").distinct().limit(n).count() == n:
+            rows = newest
+            break
+        days *= 4
+    return latest_series(rows.groupBy("dtt").agg(F.sum("value").alias("value")), "dtt", "value", n)

@@ -27,14 +27,15 @@ from mentionlens.session import shared_root
 POINTER = "_CURRENT"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its own form."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -75,7 +76,7 @@ def write_version(spark: SparkSession, root: str, df: DataFrame, partition_by: S
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    fs, _ = _fs(spark, root)
+    fs, _ = file_system(spark, root)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_pointer-{version}.tmp")
     out = fs.create(tmp, True)
@@ -98,7 +99,7 @@ def _rename_options(spark: SparkSession, option):
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    fs, _ = _fs(spark, root)
+    fs, _ = file_system(spark, root)
     jvm = spark.sparkContext._jvm
     pointer = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
     if not fs.exists(pointer):

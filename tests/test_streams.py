@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch counterparts, whatever the micro-batches, and
 survive a stop between two table writes."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from mentionlens.operators import tables as TB
 from mentionlens.plans import core, ingest, maintenance, metrics, series, streams
 from mentionlens.session import fresh_folder
 from mentionlens.streaming import jobs
-from mentionlens.streaming.source import message_stream, replay_log
+from mentionlens.streaming.source import FILES_PER_RANGE, message_stream, replay_log
 from tests import bruteforce as bf
 
 
@@ -43,7 +45,8 @@ def test_ingest_stream_equals_batch_in_order_and_late(spark, odd):
             replay_log(spark, log, src, chunks=5)
         else:
             src = _late_source(spark, log, root)
-        q = jobs.ingest_stream(message_stream(spark, src), lexicon, terms, f"{root}/tables",
+        per_trigger = 1 if make == "late" else FILES_PER_RANGE
+        q = jobs.ingest_stream(message_stream(spark, src, per_trigger), lexicon, terms, f"{root}/tables",
                                f"{root}/_checkpoint", available_now=True)
         q.awaitTermination()
         assert _totals(consumer.read_window_totals(spark, f"{root}/tables").collect()) == want, make
@@ -156,3 +159,22 @@ def test_versioned_table_swap(spark):
     TB.write_version(spark, root, spark.range(3))
     TB.write_version(spark, root, spark.range(5))
     assert TB.read_current(spark, root, "id long").count() == 5
+
+
+def test_each_trigger_reads_one_range_written_by_several_tasks(spark, odd):
+    log, _, _ = _inputs(spark, odd)
+    root = fresh_folder(spark, "ranges")
+    # The last log is so short that some of its ranges' tasks get no row.
+    for name, part in (("whole", log), ("short", log.where("seq < 9"))):
+        assert replay_log(spark, part, f"{root}/{name}", chunks=3) == 3
+        seen = []
+
+        def note(batch, batch_id):
+            seen.append(batch.agg(F.min("seq"), F.max("seq")).first())
+
+        (message_stream(spark, f"{root}/{name}").writeStream.foreachBatch(note)
+         .option("checkpointLocation", f"{root}/_{name}").trigger(availableNow=True).start().awaitTermination())
+        assert len(seen) == 3
+        assert all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
+        files = [glob.glob(f"{folder}/part-*") for folder in glob.glob(f"{root}/{name}/range-*")]
+        assert [len(f) for f in files] == [FILES_PER_RANGE] * 3
