@@ -1,6 +1,6 @@
-"""Iterative graph algorithms on DataFrames: weighted PageRank and connected components.
+"""Iterative graph algorithms on DataFrames: weighted PageRank, connected components and tree roots.
 
-Both iterate joins and grouped sums.  Each round's state is checkpointed to the
+All iterate joins and grouped sums.  Each round's state is checkpointed to the
 shared checkpoint folder: that cuts the lineage (and the plan, which would grow
 with every round) so a lost executor only recomputes the current round.
 """
@@ -81,3 +81,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return (nodes.join(stars.withColumnRenamed("u", "id"), "id", "left")
                     .select("id", F.coalesce("v", "id").alias("component")))
         seen = state
+
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``(id, root, depth)`` for nodes ``(id, parent)``: the end of each node's chain of parents.
+
+    A root is an id that has no parent itself; ``depth`` counts the steps to it.  Each
+    round joins every open node with the node it points to and takes over that node's
+    pointer, so chains are halved and a chain of n steps needs log(n) rounds.  Pointers
+    that still lead to a node with a parent after that many steps run in a circle;
+    such nodes are left out.
+    """
+    nodes = parents.select("id", F.col("parent").alias("at"), F.lit(1).alias("steps"), F.lit(False).alias("ended"))
+    nodes = nodes.checkpoint(eager=True)
+    left, steps = nodes.count(), 1
+    # Nothing is left to follow once pointers have moved past the longest chain there can be.
+    longest = left
+    while left and steps <= 2 * longest:
+        ahead = nodes.select(F.col("id").alias("at"), F.col("at").alias("next"), F.col("steps").alias("more"),
+                             F.col("ended").alias("next_ended"))
+        moved = (nodes.where("not ended").join(ahead, "at", "left")
+                 .select("id", F.coalesce("next", "at").alias("at"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+                         F.coalesce("next_ended", F.lit(True)).alias("ended")))
+        nodes = nodes.where("ended").unionByName(moved).checkpoint(eager=True)
+        left, steps = nodes.where("not ended").count(), 2 * steps
+    return nodes.where("ended").select("id", F.col("at").alias("root"), F.col("steps").alias("depth"))

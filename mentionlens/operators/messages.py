@@ -43,6 +43,8 @@ def _field(name: str, v: Column) -> Column:
         "retweet_user_id": lambda: F.when(P.json_is_object_at(v, "$.retweeted_status"),
                                           P.json_int(v, "$.retweeted_status.user.id")),
         "mention_ids": lambda: P.json_int_ids(v, "$.entities.user_mentions"),
+        "followers": lambda: P.json_int(v, "$.user.followers_count"),
+        "reply_to": lambda: P.json_int(v, "$.in_reply_to_status_id"),
         "has_limit": lambda: P.json_has_key(v, "$.limit"),
         "has_delete": lambda: P.json_has_key(v, "$.delete"),
         "deleted_post_id": lambda: P.json_int(v, "$.delete.status.id"),

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from mentionlens.operators import messages as msg
 from mentionlens.operators import posts as P
+from mentionlens.operators.graph import tree_roots
 from mentionlens.operators.small_tables import materialize
 from mentionlens.operators.sessions import sessions
 from mentionlens.plans.inputs import Inputs
-from mentionlens.plans.sql_common import MESSAGES_CTE, TRACKED_CTE, with_ctes
+from mentionlens.plans.sql_common import DEDUP_POSTS_CTE, MESSAGES_CTE, TRACKED_CTE, with_ctes
 
 def top_k(df: DataFrame, group: list[str], order: list, k: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..k per group (row_number).
@@ -77,6 +78,49 @@ def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions(posts.where(F.col("user_id").isNotNull()))
 
 
+def author_burst_detection(spark: SparkSession, folder: str, sigmas: float = 3.0, least_posts: int = 5,
+                           least_history: int = 24) -> DataFrame:
+    """Hours in which an account posted far more than in all hours since its first post.
+
+    An hour is listed when its posts exceed the mean of the hours before it by more than
+    ``sigmas`` standard deviations, empty hours counting as zeros.  These add nothing to
+    sums and sums of squares, so running totals over the hours with posts suffice,
+    and an account never has more rows than there are hours.
+    """
+    posts = P.dedup_posts_by_id(Inputs(spark, folder).messages()).where(F.col("user_id").isNotNull())
+    hours = (posts.groupBy("user_id", F.floor(F.unix_seconds("ingest_ts") / 3600).alias("h"))
+             .agg(F.count("*").alias("posts")))
+    own = Window.partitionBy("user_id").orderBy("h")
+    before = own.rowsBetween(Window.unboundedPreceding, -1)
+    n, total = F.col("history_hours"), F.col("total")
+    judged = (hours.withColumn("history_hours", F.col("h") - F.min("h").over(own))
+              .withColumn("total", F.sum("posts").over(before))
+              .withColumn("squares", F.sum(F.col("posts") * F.col("posts")).over(before))
+              .where((n >= least_history) & (F.col("posts") >= least_posts))
+              .withColumn("baseline", total / n)
+              .withColumn("sd", F.sqrt((n * F.col("squares") - total * total).cast("double")) / n))
+    return (judged.where(F.col("posts") > F.col("baseline") + sigmas * F.col("sd"))
+            .select("user_id", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "posts", "history_hours", "baseline", "sd"))
+
+
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per thread of replies: its root, whether the log holds it, replies, depth, authors and time span.
+
+    A reply whose chain of parents runs into a circle belongs to no thread.
+    """
+    posts = materialize(P.dedup_posts_by_id(Inputs(spark, folder).messages(), ["reply_to"])
+                        .select("post_id", "reply_to", "user_id", "ingest_ts"))
+    replies = posts.where(F.col("reply_to") != F.col("post_id"))
+    roots = tree_roots(replies.select(F.col("post_id").alias("id"), F.col("reply_to").alias("parent")))
+    threads = (replies.join(roots.withColumnRenamed("id", "post_id"), "post_id").groupBy("root")
+               .agg(F.count("*").alias("replies"), F.max("depth").alias("depth"), F.count_distinct("user_id").alias("authors"),
+                    F.min("ingest_ts").alias("first_reply_at"), F.max("ingest_ts").alias("last_reply_at")))
+    held = posts.select(F.col("post_id").alias("root"), F.lit(True).alias("held"))
+    return (threads.join(held, "root", "left")
+            .select(F.col("root").alias("root_post_id"), F.coalesce("held", F.lit(False)).alias("root_in_log"), "replies",
+                    "depth", "authors", "first_reply_at", "last_reply_at"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
 
 TOP_AUTHORS_BY_POSTS_SQL = with_ctes(MESSAGES_CTE, TRACKED_CTE) + """,
@@ -115,3 +159,27 @@ SELECT user_id, min(ingest_ts) AS session_start, max(ingest_ts) + INTERVAL 30 MI
        count(*) AS posts, count(DISTINCT topic) AS topics
 FROM numbered GROUP BY user_id, sid
 """
+
+AUTHOR_BURST_DETECTION_SQL = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE) + """,
+v AS (SELECT user_id, date_trunc('hour', ingest_ts) AS hour, count(*) AS posts
+      FROM dedup WHERE user_id IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT user_id, unnest(range(min(hour), (SELECT max(hour) FROM v) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour
+         FROM v GROUP BY user_id),
+dense AS (SELECT user_id, hour, coalesce(posts, 0) AS posts FROM span LEFT JOIN v USING (user_id, hour)),
+h AS (SELECT *, count(*) OVER w AS history_hours, avg(posts) OVER w AS baseline, stddev_pop(posts) OVER w AS sd
+      FROM dense WINDOW w AS (PARTITION BY user_id ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT user_id, hour, posts, history_hours, baseline, sd
+FROM h WHERE history_hours >= 24 AND posts >= 5 AND posts > baseline + 3 * sd
+"""
+
+REPLY_THREADS_SQL = with_ctes(MESSAGES_CTE, DEDUP_POSTS_CTE).replace("WITH", "WITH RECURSIVE", 1) + """,
+r AS (SELECT post_id, user_id, ingest_ts, TRY_CAST(json_extract(s, '$.in_reply_to_status_id') AS BIGINT) AS parent
+      FROM dedup WHERE json_type(s, '$.in_reply_to_status_id') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(json_extract(s, '$.in_reply_to_status_id') AS BIGINT) <> post_id),
+down AS (SELECT r.*, parent AS root, 1 AS depth FROM r WHERE parent NOT IN (SELECT post_id FROM r)
+         UNION ALL SELECT r.*, d.root, d.depth + 1 FROM down d JOIN r ON r.parent = d.post_id)
+SELECT root AS root_post_id, root IN (SELECT post_id FROM dedup) AS root_in_log, count(*) AS replies,
+       CAST(max(depth) AS INTEGER) AS depth, count(DISTINCT user_id) AS authors,
+       min(ingest_ts) AS first_reply_at, max(ingest_ts) AS last_reply_at
+FROM down GROUP BY root
+"""
