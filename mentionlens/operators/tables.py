@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 from mentionlens.session import shared_root
 
 POINTER = "_CURRENT"
+#: Versions of a table that stay when this process writes new ones, so that readers can finish.
+KEPT_VERSIONS = 3
+_written: dict[str, list[str]] = {}
 
 
 def file_system(spark: SparkSession, path: str):
@@ -65,7 +68,8 @@ def write_version(spark: SparkSession, root: str, df: DataFrame, partition_by: S
     """Write ``df`` as a new version under ``root`` and point readers at it atomically.
 
     A run that stopped before it moved the pointer leaves a version nobody reads; its
-    number is passed over.
+    number is passed over.  Of the versions that this process wrote, only the last
+    ``KEPT_VERSIONS`` stay; those of other processes are never removed.
     """
     current = current_version(spark, root)
     version = 0 if current is None else current + 1
@@ -88,6 +92,10 @@ def write_version(spark: SparkSession, root: str, df: DataFrame, partition_by: S
         pointer.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     overwrite = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
     context.rename(tmp, pointer, _rename_options(spark, overwrite))
+    own = _written.setdefault(root.rstrip("/"), [])
+    own.append(target)
+    while len(own) > KEPT_VERSIONS:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(own.pop(0)), True)
     return target
 
 

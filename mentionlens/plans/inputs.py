@@ -24,8 +24,12 @@ class Inputs:
     def path(self, name: str) -> str:
         return sources.table_path(self.folder, name)
 
+    def log(self) -> DataFrame:
+        """The message log as it is stored, for jobs that read little of it."""
+        return sources.read_message_log(self.spark, self.path("feed_messages"))
+
     def messages(self) -> DataFrame:
-        return spread_by_key(sources.read_message_log(self.spark, self.path("feed_messages")), "seq")
+        return spread_by_key(self.log(), "seq")
 
     def lexicon_lines(self) -> DataFrame:
         return sources.read_lexicon_lines(self.spark, self.path("lexicon_lines"))

@@ -31,17 +31,14 @@ def sentiment_series_report(spark: SparkSession, folder: str, n: int = 10) -> Da
 
 def latest_post_line(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """The newest displayable post as one display line, or 'no tweet'."""
-    posts = msg.accepted_posts(Inputs(spark, folder).messages(),
-                               columns=["seq", "ingest_ts", "screen_name", "text"])
-    return D.latest_post_line(posts, as_of)
+    return D.latest_post_line(D.newest_posts(Inputs(spark, folder).log()), as_of)
 
 
 def next_unread_posts(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Per reader group and log partition, the next displayable post at or after its cursor."""
     t = Inputs(spark, folder)
-    posts = msg.accepted_posts(t.messages(), columns=["seq", "topic", "log_partition", "log_offset",
-                                                      "screen_name", "text"])
-    return D.next_unread_lines(posts, D.reader_cursors(t.reader_commits()), as_of)
+    cursors = materialize(D.reader_cursors(t.reader_commits()))
+    return D.next_unread_lines(D.posts_after_cursors(t.log(), cursors), cursors, as_of)
 
 
 def reader_latest_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,3 +178,21 @@ def test_each_trigger_reads_one_range_written_by_several_tasks(spark, odd):
         assert all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
         files = [glob.glob(f"{folder}/part-*") for folder in glob.glob(f"{root}/{name}/range-*")]
         assert [len(f) for f in files] == [FILES_PER_RANGE] * 3
+
+
+def test_live_series_keeps_only_the_minutes_it_shows(spark, odd):
+    log, lexicon, terms = _inputs(spark, odd)
+    root = fresh_folder(spark, "bounded")
+    src = _late_source(spark, log, root)
+    # The first file comes again at the end: its messages count once.
+    log.where("seq % 3 = 0").coalesce(1).write.mode("append").parquet(src)
+    q = jobs.live_series(message_stream(spark, src, 1), lexicon, terms, f"{root}/series", f"{root}/_checkpoint", "sentiment", 10,
+                         available_now=True)
+    q.awaitTermination()
+    minutes = {r["dtt"]: (r["volume"], r["sentiment"]) for r in metrics.minute_totals_full(spark, odd).collect()}
+    newest = sorted(minutes)[-10:]
+    shown = TB.read_current(spark, f"{root}/series", streams.SERIES).orderBy("pos").collect()
+    assert [(r.f.replace("/", "-"), r.s) for r in shown] == [(m, minutes[m][1]) for m in newest]
+    held = TB.read_current(spark, f"{root}/series/messages", jobs.MINUTE_MESSAGES).collect()
+    assert len(held) == sum(minutes[m][0] for m in newest)
+    assert len(glob.glob(f"{root}/series/v=*")) == TB.KEPT_VERSIONS
