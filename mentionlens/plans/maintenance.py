@@ -19,6 +19,7 @@ from mentionlens.operators import messages as msg
 from mentionlens.operators import posts as P
 from mentionlens.operators import tables as TB
 from mentionlens.operators.scoring import score_posts
+from mentionlens.operators.small_tables import materialize
 from mentionlens.plans.inputs import Inputs
 from mentionlens.plans.sql_common import DEDUP_POSTS_CTE, ENTRIES_CTE, MESSAGES_CTE, SCORES_CTE, TRACKED_CTE, with_ctes
 from mentionlens.session import fresh_folder
@@ -30,13 +31,13 @@ ROLLUP = T.StructType([
     T.StructField("posts", T.LongType()), T.StructField("sentiment", T.LongType()),
     T.StructField("day", T.DateType())])
 
-DELIVERIES = T.StructType([
+# ``seqs`` are the deliveries of a post; a deleted post keeps its id alone.
+STORED_POSTS = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("topic", T.StringType()), T.StructField("ingest_ts", T.TimestampType()),
     T.StructField("user_id", T.LongType()), T.StructField("screen_name", T.StringType()),
-    T.StructField("text", T.StringType()), T.StructField("bucket", T.IntegerType())])
-
-DELETED = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    T.StructField("text", T.StringType()), T.StructField("seqs", T.ArrayType(T.LongType())),
+    T.StructField("deleted", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
 
 MINUTE_TABLE = T.StructType([
     T.StructField("minute", T.TimestampType()), T.StructField("legacy_volume", T.LongType()),
@@ -80,35 +81,54 @@ def hourly_rollup_upsert(spark: SparkSession, folder: str, table: str | None = N
     return spark.read.schema(ROLLUP).parquet(table).drop("day")
 
 
+def _merge_posts(spark: SparkSession, messages: DataFrame, table: str) -> DataFrame:
+    """Merge ``(post_id, ..., deleted)``, one row per delivery or notice, into the post table; returns its posts.
+
+    The table has one row per post id: its earliest delivery and the numbers of all of
+    them, so that copies and reruns change nothing.  Once a notice has named a post,
+    only its id is stored, and later deliveries don't bring it back.
+    """
+    rows = messages.withColumn("seqs", F.array_compact(F.array("seq"))).withColumn("bucket", _bucket(F.col("post_id")))
+    if TB.path_exists(spark, table):
+        rows = materialize(rows)
+        held = spark.read.schema(STORED_POSTS).parquet(table)
+        touched = rows.select("bucket", "post_id").distinct()
+        rows = rows.unionByName(held.join(touched, ["bucket", "post_id"], "left_semi"))
+    columns = [c for c in POST_COLUMNS if c != "post_id"]
+    first = F.min_by(F.struct(*columns), F.when(F.col("seq").isNotNull(), F.struct("ingest_ts", "seq")))
+    merged = (rows.groupBy("bucket", "post_id")
+              .agg(first.alias("first"), F.array_distinct(F.flatten(F.collect_list("seqs"))).alias("all"),
+                   F.bool_or("deleted").alias("deleted")))
+    kept = ~F.col("deleted")
+    merged = merged.select("bucket", "post_id", "deleted", *[F.when(kept, F.col("first")[c]).alias(c) for c in columns],
+                           F.when(kept, F.col("all")).alias("seqs"))
+    TB.merge_partitions(spark, table, merged, "bucket", ["post_id"], STORED_POSTS)
+    posts = spark.read.schema(STORED_POSTS).parquet(table).where("not deleted")
+    return posts.select(*POST_COLUMNS, F.size("seqs").cast("bigint").alias("deliveries"))
+
+
 def dedup_posts_by_id(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Upsert deliveries into a post table keyed by post_id; one row per post from its
-    earliest delivery.  Deliveries are merged by ``seq`` inside post-id buckets, so
-    rerunning on the same input, or with extra copies, changes nothing."""
-    table = table or fresh_folder(spark, "posts")
+    """Upsert deliveries into a post table keyed by post_id; one row per post from its earliest delivery."""
     posts = msg.accepted_posts(Inputs(spark, folder).messages(), columns=POST_COLUMNS)
-    deliveries = posts.where(F.col("post_id").isNotNull()).withColumn("bucket", _bucket(F.col("post_id")))
-    TB.merge_partitions(spark, f"{table}/deliveries", deliveries, "bucket", ["seq"], DELIVERIES)
-    stored = spark.read.schema(DELIVERIES).parquet(f"{table}/deliveries")
-    return P.earliest_delivery_per_post(stored, POST_COLUMNS)
+    posts = posts.where(F.col("post_id").isNotNull()).withColumn("deleted", F.lit(False))
+    return _merge_posts(spark, posts, table or fresh_folder(spark, "posts"))
 
 
 def apply_delete_notices(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Post table with every post named by a delete notice removed.
+    """Upsert deliveries into the post table and delete every post that a delete notice names.
 
-    The ids named by notices are merged into a kept table of deleted ids, so a
-    post stays deleted whatever the order of arrival and when redelivered later.
+    Nothing but its id stays of a deleted post, whatever the order of arrival and
+    however often it is delivered again.
     """
-    table = table or fresh_folder(spark, "posts")
     log = Inputs(spark, folder).messages()
-    notices = (msg.distinct_messages(msg.decode_messages(log, extra_fields=["deleted_post_id"])
-                                     .select("seq", "deleted_post_id"))
-               .where(F.col("deleted_post_id").isNotNull())
-               .select(F.col("deleted_post_id").alias("post_id")).distinct()
-               .withColumn("bucket", _bucket(F.col("post_id"))))
-    TB.merge_partitions(spark, f"{table}/deleted", notices, "bucket", ["post_id"], DELETED)
-    posts = dedup_posts_by_id(spark, folder, table)
-    deleted = spark.read.schema(DELETED).parquet(f"{table}/deleted").select("post_id")
-    return posts.join(deleted, "post_id", "left_anti")
+    decoded = msg.decode_messages(log, extra_fields=["deleted_post_id"]).select(*POST_COLUMNS, "status", "deleted_post_id")
+    messages = materialize(msg.distinct_messages(decoded))
+    posts = (messages.where((F.col("status") == msg.ACCEPTED) & F.col("post_id").isNotNull())
+             .select(*POST_COLUMNS, F.lit(False).alias("deleted")))
+    nothing = [F.lit(None).cast(STORED_POSTS[c].dataType).alias(c) for c in POST_COLUMNS if c != "post_id"]
+    notices = (messages.where(F.col("deleted_post_id").isNotNull())
+               .select(F.col("deleted_post_id").alias("post_id"), *nothing, F.lit(True).alias("deleted")))
+    return _merge_posts(spark, posts.unionByName(notices), table or fresh_folder(spark, "posts"))
 
 
 def unified_volume_series(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -168,7 +188,10 @@ def publish_messages_by_topic(spark: SparkSession, folder: str, target: str | No
     target = target or fresh_folder(spark, "published")
     log = Inputs(spark, folder).messages()
     if TB.path_exists(spark, target):
-        held = spark.read.schema(schemas.MESSAGE_LOG).parquet(target).select("seq")
+        # File statistics rule out what was published from other stretches of the log.
+        span = log.agg(F.min("seq"), F.max("seq")).first()
+        held = (spark.read.schema(schemas.MESSAGE_LOG).parquet(target)
+                .where(F.col("seq").between(F.lit(span[0]), F.lit(span[1]))).select("seq"))
         log = log.join(held, "seq", "left_anti").select(*schemas.MESSAGE_LOG.fieldNames())
     msg.distinct_messages(log).write.mode("append").partitionBy("topic").parquet(target)
     stored = spark.read.schema(schemas.MESSAGE_LOG).parquet(target)

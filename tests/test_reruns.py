@@ -76,3 +76,18 @@ def test_a_new_checkpoint_keeps_the_batches_of_earlier_runs(spark):
                            f"{root}/tables", f"{root}/{run}", available_now=True).awaitTermination()
     stored = consumer.read_table(spark, f"{root}/tables", "archive")
     assert stored.count() == 2 * stored.select("seq").distinct().count() > 0
+
+
+def test_deleted_posts_leave_the_stored_table_and_stay_away(spark, odd):
+    root = fresh_folder(spark, "deleted")
+    before = maintenance.dedup_posts_by_id(spark, odd, root).count()
+    posts = sorted(map(tuple, maintenance.apply_delete_notices(spark, odd, root).collect()))
+    left = {post[0] for post in posts}
+    stored = spark.read.schema(maintenance.STORED_POSTS).parquet(root)
+    gone = {r.post_id for r in stored.where("deleted").collect()}
+    assert 0 < len(left) < before and gone and not gone & left
+    assert stored.where("text IS NOT NULL OR seq IS NOT NULL OR user_id IS NOT NULL").count() == len(left)
+    assert stored.count() == stored.select("post_id").distinct().count()
+    # The same deliveries once more bring nothing back.
+    again = maintenance.dedup_posts_by_id(spark, odd, root)
+    assert sorted(map(tuple, again.collect())) == posts
