@@ -147,10 +147,15 @@ def family_links(keys: np.ndarray, sets: list[np.ndarray], threshold: float) ->
     return links
 
 
-def _families(described: DataFrame) -> DataFrame:
-    """``(key, family)`` of the sets that share enough signatures with others."""
-    signed = described.where("signatures is not null").withColumn("name", F.shiftrightunsigned("key", 64 - NAME_BITS))
-    pairs = signed.select("name", F.explode("signatures").alias("signature")).select("signature", "name")
+def _families(described: DataFrame, signing: DataFrame) -> DataFrame:
+    """``(key, family)`` of the sets that share enough signatures with others.
+
+    ``signing`` makes ``(key, signatures)`` from the texts each time it is read: that
+    costs less than keeping the signatures, which don't compress.
+    """
+    name = F.shiftrightunsigned("key", 64 - NAME_BITS).alias("name")
+    signed = described.where("common is not null").select("key", "common", name)
+    pairs = signing.select(F.explode("signatures").alias("signature"), name)
     # Copies of one set count as sharing too: telling them apart would shuffle every signature with its names.
     shared = pairs.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     needs = signed.groupBy("name").agg(F.min("common").alias("need"))
@@ -180,12 +185,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col
     """
     spark = docs.sparkSession
     shared_root(spark)
-    path = fresh_folder(spark, "signatures")
-    map_texts(docs, id_col, text_col, "n_shingles long, key long, signatures array<long>, common int",
+    path = fresh_folder(spark, "sets")
+    map_texts(docs, id_col, text_col, "n_shingles long, key long, common int",
               lambda texts: _describe(texts, n, threshold)).withColumnRenamed(id_col, "id").write.parquet(path)
     described = spark.read.parquet(path)
     named = described.where("id is not null and key is not null")
-    families = _families(named)
+    signing = map_texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col, "key long, signatures array<long>",
+                        lambda texts: _describe(texts, n, threshold))
+    families = _families(named, signing)
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     families = families.join(sizes, "family").checkpoint(eager=True)
     holders = (named.select("id", "key").join(families.select("key"), "key").groupBy("key").agg(F.min("id").alias("id"))
