@@ -36,8 +36,17 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    return _without(docs, jaccardjoin.near_duplicates(docs).where("component_id != doc_id"))
+    """Of each group of near-duplicates keep the document with the smallest id.
+
+    Of rows repeated with one id, the least stays; rows without an id all stay.
+    """
+    kept = _without(docs, jaccardjoin.near_duplicates(docs).where("component_id != doc_id"))
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    least = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min(F.struct(*docs.columns)).alias("least")).select("least.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(least)
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +56,18 @@ def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, each with ``taken``, the number of its words that the mix takes, repeats counted."""
-    shares, _ = mixing.mix_sources(docs)
-    taken = shares.groupBy("doc_id").agg(F.sum("taken").alias("taken")).where("taken > 0")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    """The documents of the mix, each with ``taken``, the number of its words that the mix takes, repeats counted.
+
+    Each text stands once and whole; ``taken`` is its weight, to be applied when words are
+    drawn.  Documents are known by id and text, so those without an id are mixed too.
+    """
+    known = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    shares, _ = mixing.mix_sources(docs.withColumn("known", known), id_col="known")
+    # Rows equal in id and text share evenly what is taken of them.
+    taken = (shares.groupBy("known.doc_id", "known.text_hash").agg(F.ceil(F.avg("taken")).alias("taken")).where("taken > 0")
+             .withColumnRenamed("doc_id", "known_id"))
+    same = F.col("doc_id").eqNullSafe(F.col("known_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return docs.join(taken, same).select(*docs.columns, "taken")
 
 
 STAGES = [
