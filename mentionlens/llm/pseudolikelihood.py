@@ -1,12 +1,13 @@
 """Score texts by masked pseudo-likelihood: how well each token follows from those on both sides.
 
 Tokens are runs of letters and digits, or of other visible characters, in lower
-case.  The vocabulary is the corpus's most frequent tokens and, for all others,
-classes of about equal length.  A small network sums one vector per neighbour and side
-distance, applies tanh, and gives a probability to every vocabulary entry.  A token of
-a class gets the class's probability times the token's own share of the class, from
-counts of every token of the corpus.  These stay in a table of their own, which is
-joined by shuffle, so it may grow with the corpus.
+case.  The first bits of a token's hash are its code.  A small network adds up one vector
+per neighbour, scaled by side and distance, bends the sum, and predicts the code bit by
+bit; without context, each bit has the odds that it has in the corpus.  A token gets its
+code's probability times its own share of the code, from counts of every token of the
+corpus.  So each token, however rare, depends on its neighbours and has a probability of
+its own.  The model carries the counts of the most frequent tokens; all others are looked
+up in a table that is joined by shuffle, so it may grow with the corpus.
 
 Training is data-parallel.  Each task starts from the current weights, learns to
 predict every token of its share of the corpus from the tokens around it, and returns
@@ -28,123 +29,160 @@ from mentionlens.llm import wordarrays as wa
 from mentionlens.llm.textmap import map_texts
 from mentionlens.session import fresh_folder
 
-KNOWN, SIDE, HIDDEN = 250, 3, 24
-#: Rarer tokens fall into classes by length: up to 2 characters, 4, 6, 9, 13, and longer.
-LENGTHS = np.array([2, 4, 6, 9, 13])
-VOCABULARY = KNOWN + len(LENGTHS) + 1
+BITS, HALF, SIDE, HIDDEN = 12, 6, 3, 24
+CODES = 2 ** BITS
 NEIGHBOURS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
-SHAPES = [(len(NEIGHBOURS), VOCABULARY + 1, HIDDEN), (HIDDEN, VOCABULARY), (VOCABULARY,)]
-BATCH, RATE, ROUNDS = 1024, 0.05, 2
+#: A vector per code and one for places outside the text; a scale per neighbour; the weights of both halves' decisions.
+SHAPES = [(CODES + 1, HIDDEN), (HIDDEN, len(NEIGHBOURS)), (BITS // HALF * 2 ** HALF, HIDDEN)]
+SPREADS = [0.1, 1.0, 0.1]
+BATCH, RATE, ROUNDS = 2048, 0.05, 2
+#: The model carries the counts of at most this many tokens.
+CARRIED = 100_000
 #: Log-likelihoods are added up as whole numbers of this size, so that sums don't depend on the order of rows.
 UNIT = 2.0 ** -30
 
 
+#: By bit and code: the row of the weights that decides, 1 or -1 for the code's own bit, and the log-odds of that bit.
+Decisions = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 @dataclass
 class MaskedModel:
-    #: hashes of the known tokens, sorted, and their numbers
-    tokens: np.ndarray
-    numbers: np.ndarray
     weights: list[np.ndarray]
-    #: how many tokens of the corpus are in each length class
-    class_sizes: np.ndarray
+    #: how many tokens of the corpus have each code
+    code_sizes: np.ndarray
+    #: hashes of the most frequent tokens, sorted, and the logarithms of their counts
+    tokens: np.ndarray
+    logs: np.ndarray
     #: folder of the table ``(token, n)``, how often the corpus has each token
     counts: str
 
-
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, length and hash of each token."""
+    def decisions(self) -> Decisions:
+        """For every code, its way through the decisions, whose odds without context are those of the corpus."""
+        code = np.arange(CODES)
+        rows, signs, odds = [], [], []
+        for bit in range(BITS):
+            half, depth = divmod(bit, HALF)
+            before = code >> (BITS - bit)
+            rows.append(half * 2 ** HALF + 2 ** depth + before % 2 ** depth)
+            signs.append((code >> (BITS - bit - 1)) % 2 * 2 - 1)
+            n = (self.code_sizes + 1.0).reshape(2 ** bit, 2, -1).sum(axis=2)
+            odds.append(signs[-1] * np.log(n[:, 1] / n[:, 0])[before])
+        # Places outside the text are no predictions: always right, whatever the weights.
+        pad = lambda table, value: np.pad(np.array(table), ((0, 0), (0, 1)), constant_values=value)
+        return pad(rows, 0), pad(signs, 0).astype(np.float32), pad(odds, np.inf).astype(np.float32)
+
+
+def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each token."""
     points, text_starts = wa.code_points(texts)
     points = wa.lowered()[points]
     starts, ends = wa.runs(wa.kinds()[points])
-    return wa.rows_of(starts, text_starts), ends - starts, wa.run_hashes(points, starts, ends)
-
-
-def _numbered(texts: list[str], model: MaskedModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and vocabulary number of each token, and its neighbours' numbers (a border number outside the text)."""
-    row, length, hashes = _tokens(texts)
-    number = KNOWN + np.searchsorted(LENGTHS, length)
-    if len(model.tokens):
-        at = np.minimum(np.searchsorted(model.tokens, hashes), len(model.tokens) - 1)
-        number = np.where(model.tokens[at] == hashes, model.numbers[at], number)
-    rows = np.pad(row, SIDE, constant_values=-1)
-    numbers = np.pad(number, SIDE, constant_values=VOCABULARY)
-    around = np.column_stack([np.where(rows[SIDE + d:len(rows) - SIDE + d] == row,
-                                       numbers[SIDE + d:len(rows) - SIDE + d], VOCABULARY) for d in NEIGHBOURS])
-    return row, hashes, number, around
-
-
-def _forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer, and the vocabulary's scores before normalization, 0 for the likeliest entry."""
-    vectors, out, bias = weights
-    hidden = vectors[0][around[:, 0]]
-    for i in range(1, len(NEIGHBOURS)):
-        hidden += vectors[i][around[:, i]]
-    np.tanh(hidden, out=hidden)
-    scores = hidden @ out
-    scores += bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores
-
-
-def train_batch(weights: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
-    """One step on the masked tokens' log-probability, each weight with its own falling rate."""
-    hidden, scores = _forward(weights, around)
-    error = np.exp(scores, out=scores)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
-    back = (error @ weights[1].T) * (1 - hidden ** 2)
-    # Sum the rows of ``back`` by side distance and neighbour: sorted, each sum is one stretch.
-    cells = (around + np.arange(len(NEIGHBOURS)) * (VOCABULARY + 1)).T.ravel()
-    order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-    vectors = np.zeros_like(weights[0])
-    vectors.reshape(-1, HIDDEN)[cells[firsts]] = np.add.reduceat(back[order % len(back)], firsts, axis=0)
-    for w, s, g in zip(weights, squares, (vectors, hidden.T @ error, error.sum(axis=0))):
-        s += g * g
-        w -= RATE * g / (np.sqrt(s) + 1e-6)
+    return wa.rows_of(starts, text_starts), wa.run_hashes(points, starts, ends)
+
+
+def codes_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def _laid_out(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts in one line, with ``SIDE`` outside places around each text, and where each token stands."""
+    place = np.arange(len(row)) + SIDE * np.cumsum(np.diff(row, prepend=-1) != 0)
+    line = np.full(place[-1] + SIDE + 1 if len(place) else 0, CODES)
+    line[place] = codes_of(hashes)
+    return line, place
+
+
+def _stretches(line: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of the line to predict at once, with their neighbours, and where each part's neighbours begin."""
+    for a in range(0, len(line) - 2 * SIDE, BATCH):
+        yield a, line[a:a + BATCH + 2 * SIDE]
+
+
+def _forward(weights: list[np.ndarray], decisions: Decisions, line: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For all but the ``SIDE`` outermost places of ``line``, the steps to each decision's odds against the right bit.
+
+    Arrays have a column per place, so that numpy works along them.
+    """
+    vectors, scales, out = weights
+    held, size = vectors.take(line, axis=0).T.copy(), len(line) - 2 * SIDE
+    total = np.zeros((HIDDEN, size), np.float32)
+    for i, d in enumerate(NEIGHBOURS):
+        total += held[:, SIDE + d:SIDE + d + size] * scales[:, i:i + 1]
+    hidden = total / (1 + np.abs(total))
+    rows, signs, odds = (table.take(line[SIDE:-SIDE], axis=1) for table in decisions)
+    cells = rows * size + np.arange(size)
+    right = (out @ hidden).take(cells) * signs + odds
+    return held, total, hidden, cells, signs, np.exp(-np.clip(right, -50, 50))
+
+
+def train_batch(weights: list[np.ndarray], squares: list[np.ndarray], decisions: Decisions, line: np.ndarray) -> None:
+    """One step on the log-probability of all tokens but the outermost of ``line``, each weight with its own falling rate."""
+    held, total, hidden, cells, signs, against = _forward(weights, decisions, line)
+    size = len(line) - 2 * SIDE
+    error = np.zeros((len(weights[2]), size), np.float32)
+    error.put(cells, signs * (against / (1 + against) / -max(np.count_nonzero(line[SIDE:-SIDE] < CODES), 1)))
+    back = (weights[2].T @ error) / (1 + np.abs(total)) ** 2
+    spread, scales = np.zeros_like(held), np.empty_like(weights[1])
+    for i, d in enumerate(NEIGHBOURS):
+        part = slice(SIDE + d, SIDE + d + size)
+        spread[:, part] += back * weights[1][:, i:i + 1]
+        scales[:, i] = np.einsum("ij,ij->i", back, held[:, part])
+    # Only the codes in the line change: sorted by code, each one's sum is one stretch.
+    order = np.argsort(line, kind="stable")
+    firsts = np.flatnonzero(np.diff(line[order], prepend=-1))
+    vectors = np.add.reduceat(spread.take(order, axis=1), firsts, axis=1).T
+    for w, s, at, g in zip(weights, squares, (line[order[firsts]], slice(None), slice(None)), (vectors, scales, error @ hidden.T)):
+        fallen = s[at] + g * g
+        s[at] = fallen
+        w[at] -= RATE * g / (np.sqrt(fallen) + 1e-6)
 
 
 def fit_masked_model(docs: DataFrame, text_col: str = "text") -> MaskedModel:
     """Learn from every text of ``docs``.
 
-    The driver gets the ``KNOWN`` most frequent tokens, the sizes of the length classes
-    and, per round, one averaged set of weights.  Without any text all tokens stay equally likely.
+    The driver gets how often each code occurs, the counts of at most ``CARRIED`` tokens
+    and, per round, one averaged set of weights.  Without any text all codes stay equally likely.
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_tokens(held)[1:] for _, held in wa.text_slices(batch["text"].tolist())]
+            found = [token_hashes(held)[1] for _, held in wa.text_slices(batch["text"].tolist())]
             if found:
-                length, hashes = map(np.concatenate, zip(*found))
-                token, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pd.DataFrame({"token": token.view(np.int64), "kind": np.searchsorted(LENGTHS, length[first]), "n": n})
+                token, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"token": token.view(np.int64), "n": n})
 
     path = fresh_folder(docs.sparkSession, "token-counts")
-    (texts.mapInPandas(count, "token long, kind int, n long").groupBy("token", "kind").agg(F.sum("n").alias("n"))
-     .write.parquet(path))
+    texts.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    top = counts.orderBy(F.desc("n"), "token").limit(KNOWN).toPandas()
-    class_sizes = -np.bincount(top["kind"], top["n"], len(LENGTHS) + 1)
-    for kind, n in counts.groupBy("kind").agg(F.sum("n")).collect():
-        class_sizes[kind] += n
+    code_sizes = np.zeros(CODES, np.int64)
+    for code, n in counts.groupBy(F.shiftrightunsigned("token", 64 - BITS)).agg(F.sum("n")).collect():
+        code_sizes[code] = n
+    # Whole levels of frequency, from the highest down, as long as they fit.
+    level = F.floor(F.log2("n") * 16)
+    held, least = 0, None
+    for found, n in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        held += n
+        if held > CARRIED:
+            break
+        least = found
+    top = counts.where(F.lit(False) if least is None else level >= least).orderBy("token").toPandas()
     hashes = top["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
     start = np.random.default_rng(3)
-    weights = [start.normal(0, 0.1, shape).astype(np.float32) for shape in SHAPES]
-    model = MaskedModel(np.sort(hashes), np.argsort(hashes), weights, class_sizes, path)
+    weights = [start.normal(0, spread, shape).astype(np.float32) for spread, shape in zip(SPREADS, SHAPES)]
+    model = MaskedModel(weights, code_sizes, hashes[order], np.log(top["n"].to_numpy(float))[order], path)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, squares, learned = [w.copy() for w in model.weights], [np.full(s, 1e-8, np.float32) for s in SHAPES], 0
+        decisions = model.decisions()
         for batch in batches:
             for _, held in wa.text_slices(batch["text"].tolist()):
-                _, _, number, around = _numbered(held, model)
-                chosen = np.random.default_rng(len(number)).permutation(len(number))
-                for a in range(0, len(chosen), BATCH):
-                    at = chosen[a:a + BATCH]
-                    train_batch(own, squares, around[at], number[at])
-                learned += len(chosen)
+                line, place = _laid_out(*token_hashes(held))
+                for _, part in _stretches(line):
+                    train_batch(own, squares, decisions, part)
+                learned += len(place)
         if learned:
             flat = np.concatenate([w.ravel() for w in own]).astype(float)
             yield pd.DataFrame({"place": np.arange(len(flat)), "w": flat * learned, "n": learned})
@@ -160,19 +198,24 @@ def fit_masked_model(docs: DataFrame, text_col: str = "text") -> MaskedModel:
 
 
 def masked_scores(texts: list[str | None], model: MaskedModel) -> dict:
-    """Tokens of each text, their log-likelihood with each rarer token taken as one that the corpus has once, and the rarer tokens."""
+    """Tokens of each text, their log-likelihood, and those whose counts the model lacks, taken as tokens that the corpus has once."""
     total, tokens, rarer = np.zeros(len(texts)), np.zeros(len(texts), np.int64), []
+    decisions = model.decisions()
+    # One more than the code has: the share of all tokens that the corpus lacks.
+    code_logs = np.log(model.code_sizes + 1)
     for first, held in wa.text_slices(texts):
-        row, hashes, number, around = _numbered(held, model)
-        logs = np.zeros(len(row))
-        for a in range(0, len(row), BATCH):
-            part = slice(a, a + BATCH)
-            scores = _forward(model.weights, around[part])[1]
-            logs[part] = scores[np.arange(len(scores)), number[part]]
-            logs[part] -= np.log(np.exp(scores, out=scores).sum(axis=1))
-        rare = number >= KNOWN
-        # One more than the class has: the share of all tokens that the corpus lacks.
-        logs[rare] -= np.log(model.class_sizes + 1)[number[rare] - KNOWN]
+        row, hashes = token_hashes(held)
+        line, place = _laid_out(row, hashes)
+        logs = np.zeros(len(line))
+        for a, part in _stretches(line):
+            against = _forward(model.weights, decisions, part)[-1]
+            logs[a + SIDE:a + len(part) - SIDE] = -np.log(np.prod(1 + against, axis=0, dtype=float))
+        logs = logs[place] - code_logs[line[place]]
+        rare = np.ones(len(row), bool)
+        if len(model.tokens):
+            at = np.minimum(np.searchsorted(model.tokens, hashes), len(model.tokens) - 1)
+            rare = model.tokens[at] != hashes
+            logs += np.where(rare, 0, model.logs[at])
         total[first:first + len(held)] = np.bincount(row, weights=logs, minlength=len(held))
         tokens[first:first + len(held)] = np.bincount(row, minlength=len(held))
         rarer += np.split(hashes[rare].view(np.int64), np.searchsorted(row[rare], np.arange(1, len(held))))

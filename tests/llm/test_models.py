@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from mentionlens.llm import htmltext, language, pseudolikelihood, quality, toxicity
@@ -57,10 +58,11 @@ def test_usual_order_is_likelier_than_shuffled(spark):
 def test_training_predicts_every_token(spark, monkeypatch, tmp_path):
     seen, train = tmp_path / "seen", pseudolikelihood.train_batch
 
-    def noted(weights, squares, around, target):
+    def noted(weights, squares, decisions, line):
+        predicted = line[pseudolikelihood.SIDE:-pseudolikelihood.SIDE]
         with seen.open("a") as f:
-            f.write(f"{len(target)}\n")
-        train(weights, squares, around, target)
+            f.write(f"{(predicted < pseudolikelihood.CODES).sum()}\n")
+        train(weights, squares, decisions, line)
 
     monkeypatch.setattr(pseudolikelihood, "train_batch", noted)
     docs = spark.createDataFrame([(i, "one two three four five") for i in range(50)] + [(50, "six")], "doc_id long, text string")
@@ -68,19 +70,57 @@ def test_training_predicts_every_token(spark, monkeypatch, tmp_path):
     assert sum(map(int, seen.read_text().split())) == 251
 
 
-def test_rare_words_of_like_length_differ_by_their_counts(spark):
-    common = " ".join(f"w{i}" for i in range(pseudolikelihood.KNOWN))
-    docs = spark.createDataFrame([(i, common + " zebra" * (i < 8) + " okapi" * (i < 2)) for i in range(20)], "doc_id long, text string")
+def words_of_one_code(n):
+    """Words that the network can't tell apart, so that only their counts do."""
+    found = {}
+    for i in range(100_000):
+        _, hashes = pseudolikelihood.token_hashes([f"word{i}"])
+        same = found.setdefault(int(pseudolikelihood.codes_of(hashes)[0]), [])
+        same.append(f"word{i}")
+        if len(same) == n:
+            return same
+
+
+@pytest.mark.parametrize("carried", [0, 2, 100_000])
+def test_words_of_one_code_differ_by_their_counts(spark, monkeypatch, carried):
+    monkeypatch.setattr(pseudolikelihood, "CARRIED", carried)
+    often, seldom, never = words_of_one_code(3)
+    docs = spark.createDataFrame([(i, "w1 w2 w3" + f" {often}" * (i < 8) + f" {seldom}" * (i < 2)) for i in range(20)],
+                                 "doc_id long, text string")
     model = pseudolikelihood.fit_masked_model(docs)
-    tests = [(1, "w1 zebra w2"), (2, "w1 okapi w2"), (3, "w1 tapir w2"), (None, "w1 zebra w2"), (1, "w1 zebra w2"), (4, "")]
+    assert len(model.tokens) <= carried
+    tests = [(1, f"w1 {often} w2"), (2, f"w1 {seldom} w2"), (3, f"w1 {never} w2"), (None, f"w1 {often} w2"), (1, f"w1 {often} w2"), (4, "")]
     rows = pseudolikelihood.score_masked(spark.createDataFrame(tests, docs.schema), model).collect()
     assert sorted((str(r.doc_id), r.n_tokens) for r in rows) == [("1", 3), ("1", 3), ("2", 3), ("3", 3), ("4", 0), ("None", 3)]
     found = {r.doc_id: r.log_likelihood for r in rows}
     assert found[1] == found[None]
+    # Their neighbours see the same code, so the rest of the text scores alike.
     assert found[1] - found[2] == pytest.approx(math.log(8 / 2))
     assert found[2] - found[3] == pytest.approx(math.log(2))
 
 
+def test_equally_rare_words_of_like_length_differ_by_their_neighbours(spark):
+    draw = random.Random(4)
+    fill = lambda: " ".join(draw.choices([f"w{i}" for i in range(200)], k=60))
+    docs = spark.createDataFrame([(i, f"{fill()} salt {'zebra' if i % 2 else 'okapi'} {'salt' if i % 2 else 'iron'} {fill()}"
+                                   .replace("salt okapi", "iron okapi")) for i in range(4000)], "doc_id long, text string").coalesce(1)
+    model = pseudolikelihood.fit_masked_model(docs)
+    tests = [(0, "salt zebra salt"), (1, "salt okapi salt"), (2, "iron zebra iron"), (3, "iron okapi iron")]
+    found = {r.doc_id: r.log_likelihood for r in
+             pseudolikelihood.score_masked(spark.createDataFrame(tests, docs.schema), model).collect()}
+    assert found[0] > found[1] + 1 and found[3] > found[2] + 1
+
+
+def test_chances_of_all_codes_in_one_place_add_up_to_one(spark):
+    docs = spark.createDataFrame([(i, "one two three four five six seven") for i in range(200)], "doc_id long, text string")
+    model = pseudolikelihood.fit_masked_model(docs)
+    decisions, outside, total = model.decisions(), [pseudolikelihood.CODES] * pseudolikelihood.SIDE, 0
+    for code in range(pseudolikelihood.CODES):
+        against = pseudolikelihood._forward(model.weights, decisions, np.array([*outside, 5, code, 7, *outside]))[-1]
+        total += 1 / np.prod(1 + against[:, 1], dtype=float)
+    assert total == pytest.approx(1, abs=1e-4)
+
+
 @pytest.mark.parametrize("html, text", [
     ("<p>One<p>Two <b>b</b>old", "One\n\nTwo bold"),
     ("<ul><li>x<li>y<ol start=3><li>in<li>side</ol></ul>", "- x\n- y\n  3. in\n  4. side"),
