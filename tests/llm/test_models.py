@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -130,6 +131,29 @@ def test_chances_of_all_codes_in_one_place_add_up_to_one(spark):
     ("<html><head><title>no</title><meta charset=utf-8>\n<p>One<p>Two", "One\n\nTwo"),
     ("<head><style>no</style> plain <b>text</b>", "plain text"), ("<head><noscript><img></noscript><title>no</title></head>x", "x"),
     ("<p>Size <select><option>S<option selected>M</select> and <textarea>a  note\nof two</textarea>",
-     "Size\nS\nM\nand a  note\nof two")])
+     "Size\nS\nM\nand a  note\nof two"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><th colspan=2>ab<th>c<tr><td>d<td>e<td>f</table>", "ab     c\nd   e  f"),
+    ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td colspan=x rowspan=-1>d</table>", "a  b\n   c\n   d"),
+    ("a<br><br>b<br>c<br><br><br>d", "a\n\nb\nc\n\nd"), ("<b><p>one</b> two", "one two"),
+    ("a<div style='visibility:hidden'>no<i style='visibility: visible'>b</i>no</div>", "ab"),
+    ("a<div style='display:none'>no<i style='visibility:visible'>no</i></div>", "a")])
 def test_page_layout(html, text):
     assert htmltext.page_text(html) == text
+
+
+@pytest.mark.parametrize("html", ["<font>x", "<font><h1>x</h1>", "<td><font>x", "<ul><li>x", "<i hidden>x", "<b>x</i>", "<p><b>x"])
+def test_unclosed_tags_take_time_in_proportion(html):
+    started = time.process_time()
+    text = htmltext.page_text("<p>" + html * 100_000)
+    assert text.count("x") == (0 if "hidden" in html else 100_000)
+    assert time.process_time() - started < 30
+
+
+def test_pages_of_a_table_keep_their_rows(spark):
+    pages = [(1, "<p>One", "x"), (1, "<p>One", "x"), (None, "two", "x"), (3, None, None), (4, "", "x"), (5, "long " * 200_000, "x")]
+    table = spark.createDataFrame(pages, "page_id long, html string, text string")
+    found = sorted(htmltext.extract_text(table).collect(), key=lambda row: row.page_id or 0)
+    assert [(row.page_id, row.text) for row in found] == [
+        (None, "two"), (1, "One"), (1, "One"), (3, ""), (4, ""), (5, ("long " * 200_000).strip())]
+    assert htmltext.extract_text(table.limit(0)).count() == 0
