@@ -35,7 +35,7 @@ NEIGHBOURS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 #: A vector per code and one for places outside the text; a scale per neighbour; the weights of both halves' decisions.
 SHAPES = [(CODES + 1, HIDDEN), (HIDDEN, len(NEIGHBOURS)), (BITS // HALF * 2 ** HALF, HIDDEN)]
 SPREADS = [0.1, 1.0, 0.1]
-BATCH, RATE, ROUNDS = 2048, 0.05, 2
+BATCH, RATE, ROUNDS = 4096, 0.07, 2
 #: The model carries the counts of at most this many tokens.
 CARRIED = 100_000
 #: Log-likelihoods are added up as whole numbers of this size, so that sums don't depend on the order of rows.
