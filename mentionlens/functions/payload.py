@@ -63,21 +63,26 @@ def json_is_object_at(parsed: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(parsed, _inside(path), "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def _as_written(value: Column, number: Column) -> Column:
-    """The digits of a payload's numeric ``text``; the parser keeps only its value, so that picks among all such keys."""
-    written = F.regexp_extract_all(value.cast("string"), F.lit(r'"text"\s*:\s*(-?[0-9][-+.0-9eE]*)'), 1)
-    same = F.filter(written, lambda digits: digits.try_cast("double") == number)
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), number.cast("string"))
+def _as_written(value: Column) -> Column:
+    """The digits of the payload's own numeric ``text``, of which the parser keeps only the value.
+
+    Strings go first, all but the key, so that brackets and digits inside them don't count; then
+    the nested objects and arrays, from the innermost out.
+    """
+    bare = F.regexp_replace(value.cast("string"), r'"(text)"(?=\s*:)|"[^"\\]*+(?:\\.[^"\\]*+)*+"', "$1")
+    inside = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
+    depths = F.sequence(F.lit(0), F.regexp_count(inside, F.lit(r"[{\[]")))
+    own = F.aggregate(depths, inside, lambda left, _: F.regexp_replace(left, r"[{\[][^{}\[\]]*[}\]]", ""))
+    return F.try_element_at(F.regexp_extract_all(own, F.lit(r"text\s*:\s*(-?[0-9][-+.0-9eE]*)"), 1), F.lit(-1))
 
 
 def json_text(value: Column, parsed: Column) -> Column:
     """The post text: a JSON string as decoded, or a JSON number with the digits it is written in."""
     path = "$.text"
     kind = json_type(parsed, path)
-    exact = kind.isin("STRING", "BIGINT")
-    decimal = kind.isin("DOUBLE", "FLOAT") | kind.startswith(TEXT_TYPE_PREFIX)
-    return (F.when(exact, F.variant_get(parsed, _inside(path), "string"))
-            .when(decimal, _as_written(value, F.variant_get(parsed, _inside(path), "double"))))
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith(TEXT_TYPE_PREFIX)
+    held = F.variant_get(parsed, _inside(path), "string")
+    return F.when(kind == "STRING", held).when(number, F.coalesce(_as_written(value), held))
 
 
 def json_int_ids(parsed: Column, path: str) -> Column:

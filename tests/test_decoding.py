@@ -42,7 +42,9 @@ def test_accepted_plus_rejected_is_every_message(spark, odd):
 
 def test_numeric_texts_keep_their_digits(spark):
     payloads = {b'{"text":12345678901234567890123}': "12345678901234567890123", b'{"text":100000000.5}': "100000000.5",
-                b'{"a":{"text":3.50},"text" : 7.10,"b":{"text":9.0}}': "7.10", b'{"text":1e5}': "1e5", b'{"text":7}': "7"}
+                b'{"a":{"text":3.50},"text" : 7.10,"b":{"text":9.0}}': "7.10", b'{"text":1e5}': "1e5", b'{"text":7}': "7",
+                b'{"text":1.5,"user":{"text":1.50}}': "1.5", b'{"text":-0}': "-0",
+                b'{"a":"\\"text\\":9}","text":2.00,"b":[{"c":{"text":2.0}}],"context":2.000}': "2.00"}
     log = log_rows(spark, extra=[(p, None) for p in payloads])
     found = {r.seq: r.text for r in msg.parsed_posts(log).where("seq >= 100").collect()}
     assert [found[100 + i] for i in range(len(payloads))] == list(payloads.values())
