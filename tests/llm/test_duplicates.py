@@ -100,3 +100,18 @@ def test_similar_sets_share_the_signatures_they_must():
         other = np.sort(np.concatenate([union[:size], union[size + own:]]))
         (signed, common), (other_signed, other_common) = (jaccardjoin.signatures(s, 0.75) for s in (one, other))
         assert len(np.intersect1d(signed, other_signed)) >= max(common, other_common)
+
+
+def test_signatures_are_made_and_shuffled_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def sign(batches):
+        for batch in batches:
+            made.add(len(batch))
+            batch["signatures"] = [[key >> 60, key] for key in batch["key"]]
+            yield batch[["key", "signatures"]]
+
+    described = spark.createDataFrame([((i % 3 + 1 << 60) + (i << 30), 1) for i in range(9)], "key long, common int").coalesce(1)
+    families = jaccardjoin._families(described, described.mapInPandas(sign, "key long, signatures array<long>")).collect()
+    assert made.value == len(families) == 9
+    assert len({(r.key >> 60, r.family) for r in families}) == 3
