@@ -196,3 +196,20 @@ def test_live_series_keeps_only_the_minutes_it_shows(spark, odd):
     held = TB.read_current(spark, f"{root}/series/messages", jobs.MINUTE_MESSAGES).collect()
     assert len(held) == sum(minutes[m][0] for m in newest)
     assert len(glob.glob(f"{root}/series/v=*")) == TB.KEPT_VERSIONS
+
+
+def test_sessions_are_stored_in_parts_without_old_posts(spark, odd):
+    """Each micro-batch stores only its own sessions, in few files; late ones still give the batch result."""
+    from mentionlens.plans import authors
+    log, _, terms = _inputs(spark, odd)
+    root = fresh_folder(spark, "session-parts")
+    src = _late_source(spark, log, root)
+    jobs.author_sessions(message_stream(spark, src, 1), terms, f"{root}/out", f"{root}/_checkpoint",
+                         available_now=True).awaitTermination()
+    runs = glob.glob(f"{root}/out/sessions/run=*")
+    assert len(runs) == 3
+    assert all(len(glob.glob(f"{run}/**/*.parquet", recursive=True)) <= 8 for run in runs)
+    want = sorted(tuple(r) for r in authors.author_sessions(spark, odd).collect())
+    assert sorted(tuple(r) for r in jobs.read_sessions(spark, f"{root}/out").collect()) == want
+    posts = sum(r.posts for r in spark.read.schema(jobs.SESSION_PARTS).parquet(*runs).collect())
+    assert posts == sum(row[3] for row in want)
