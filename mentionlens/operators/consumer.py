@@ -107,13 +107,14 @@ def write_outputs(outputs: ConsumerOutputs, out_root: str, batch_id: int | str)
     """Write the four tables for one batch, replacing that batch's earlier rows.
 
     The metric frames are small (one row per window), so each is written as one
-    file per date; the archive and rejects keep their task parallelism.
+    file per date, by a task of its own; they are still summed up in parallel, as are
+    the archive and rejects written.
     """
     date = F.to_date("window_start").alias("date")
     frames = {
         "archive": outputs.archive,
-        "sentiment": outputs.sentiment.select("*", date).coalesce(1),
-        "count": outputs.count.select("*", date).coalesce(1),
+        "sentiment": outputs.sentiment.select("*", date).repartition("date"),
+        "count": outputs.count.select("*", date).repartition("date"),
         "rejects": outputs.rejects,
     }
     try:

@@ -72,3 +72,18 @@ def test_only_the_newest_dates_are_read(spark):
         assert len({f.split("date=")[1][:10] for f in series.inputFiles()}) >= days
         plan = series._jdf.queryExecution().toString()
         assert ("PartitionFilters: [isnotnull(kind" in plan) and (days == 6 or "(date" in plan)
+
+
+def test_metrics_are_summed_by_many_tasks_and_stored_in_one_file_per_date(spark, monkeypatch):
+    root = fresh_folder(spark, "parallel")
+    real, plans = batchstore.write_batch, []
+
+    def note(session, out, batch_id, tables, partition_by):
+        plans.extend(tables[metric]._jdf.queryExecution().optimizedPlan().toString() for metric in consumer.METRICS)
+        real(session, out, batch_id, tables, partition_by)
+
+    monkeypatch.setattr(batchstore, "write_batch", note)
+    run(spark, root, "a")
+    assert len(plans) == 2 and not any("Repartition 1, false" in plan for plan in plans)
+    files = [f for metric in consumer.METRICS for f in consumer.read_table(spark, root, metric).inputFiles()]
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) >= 2
