@@ -29,25 +29,25 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
             .checkpoint(eager=True))
-    sources = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")).checkpoint(eager=True)
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling = (ranks.join(sources, "id", "left").where(F.col("has_out").isNull())
-                .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
+    sources = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    ranks = (nodes.join(sources, "id", "left")
+             .select("id", F.col("has_out").isNull().alias("dangles"), F.lit(1.0 / n).alias("rank")).checkpoint(eager=True))
+    dangling = ranks.where("dangles").count() / n
     for _ in range(max_iter):
-        contrib = (norm.join(ranks, norm.src == ranks.id)
+        # Merge joins: a broadcast would send the ranks through the driver in every round.
+        contrib = (norm.join(ranks.hint("merge"), norm.src == ranks.id)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1 - damping) / n + damping * dangling / n
-        new = (ranks.select("id").join(contrib, ranks.id == contrib.dst, "left")
-               .select("id", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
+        new = (ranks.join(contrib.hint("merge"), ranks.id == contrib.dst, "left")
+               .select("id", "dangles", F.col("rank").alias("old"),
+                       (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
         new = new.checkpoint(eager=True)
         # One pass gives both the largest relative change and the next dangling mass.
-        stats = (new.join(ranks.withColumnRenamed("rank", "old"), "id").join(sources, "id", "left")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("delta"),
-                      F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"))
-                 .first())
-        ranks, dangling = new, stats["dangling"]
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("delta"),
+                        F.coalesce(F.sum(F.when(F.col("dangles"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
+        ranks, dangling = new.drop("old"), stats["dangling"]
         if stats["delta"] is not None and stats["delta"] < tol:
-            return ranks
+            return ranks.select("id", "rank")
     raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
 
 

@@ -163,3 +163,21 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (9000, 9000)], "src long, dst long")
     found = connected_components(edges).collect()
     assert len(found) == 5001 and {r.component for r in found} == {0, 9000}
+
+
+def test_rank_rounds_send_no_ranks_through_the_driver(spark, monkeypatch):
+    from mentionlens.operators.graph import weighted_pagerank
+    frame, plans = type(spark.range(0)), []
+    real = frame.checkpoint
+
+    def note(self, eager=True):
+        saved = real(self, eager)
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return saved
+
+    monkeypatch.setattr(frame, "checkpoint", note)
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 1), (3, 4, 2)], "src long, dst long, w long")
+    ranks = {r.id: r["rank"] for r in weighted_pagerank(edges).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and len(ranks) == 4
+    rounds = plans[3:]
+    assert rounds and not any("BroadcastExchange" in plan for plan in rounds)
