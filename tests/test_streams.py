@@ -213,3 +213,15 @@ def test_sessions_are_stored_in_parts_without_old_posts(spark, odd):
     assert sorted(tuple(r) for r in jobs.read_sessions(spark, f"{root}/out").collect()) == want
     posts = sum(r.posts for r in spark.read.schema(jobs.SESSION_PARTS).parquet(*runs).collect())
     assert posts == sum(row[3] for row in want)
+
+
+def test_redelivered_posts_are_not_written_again_after_a_restart(spark, odd):
+    log, _, _ = _inputs(spark, odd)
+    root = fresh_folder(spark, "redelivered")
+    for shift in (0, 1_000_000):
+        log.where("seq < 300").withColumn("seq", F.col("seq") + shift).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        jobs.dedupe_posts(message_stream(spark, f"{root}/source", 1), f"{root}/out", f"{root}/_checkpoint",
+                          available_now=True).awaitTermination()
+    rows = jobs.read_posts(spark, f"{root}/out").collect()
+    assert len(rows) == len({r.post_id for r in rows}) > 0
+    assert all(r.seq < 1_000_000 for r in rows)
