@@ -3,6 +3,7 @@
 import math
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +46,21 @@ def test_marked_texts_score_high(spark, fit, score, mark):
     assert score(docs, fit(labelled.limit(0))).count() == 42
 
 
+def test_labelling_memory_does_not_grow_with_the_batch():
+    draw = np.random.default_rng(5)
+    model = language.LanguageModel(["de", "en", "fr", "it"], np.log(draw.random((language.BUCKETS, 4)) + 0.01).astype(np.float32),
+                                   np.zeros((language.SCRIPTS, 4), np.float32))
+    texts = ["the quick brown fox " * draw.integers(50, 150) for _ in range(5000)]
+    language.label_texts(texts[:1000], model, 12.0)
+    peaks = []
+    for some in (texts[:1500], texts):
+        tracemalloc.start()
+        language.label_texts(some, model, 12.0)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
+
+
 def test_usual_order_is_likelier_than_shuffled(spark):
     draw = random.Random(3)
     phrase = "one two three four five six seven eight nine ten".split()
