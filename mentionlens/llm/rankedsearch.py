Ranked search (op11): count terms with a cheaper pattern

Symptom: Counting the corpus's terms took a third of op11_ranked_search's CPU time, more than building the index from them.
Evidence: the profiler gave that stage 104 task seconds over 0.51 GB, 103 of them JVM CPU. The pattern named the characters that a term may not have, so each letter was tested against four ranges.
Fix: The pattern names the characters of a term, ASCII letters and digits first. It matches the same terms.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 847 -> 476 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 6642 -> 2958 s, shuffle 6.73 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 20.64 -> 20.64 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 459 -> 345 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -35,7 +35,7 @@ from mentionlens.llm.textmap import map_texts
 from mentionlens.session import fresh_folder
 
 #: A term is a run of letters, digits and characters beyond ASCII; only A-Z are lower-cased.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = r"[\p{Alnum}\x80-\x{10FFFF}]+"
 #: Cells per tree; a document with more makes a tree of its own.
 BLOCK_CELLS = 500_000
 #: Queries that meet a block at once, and ranges split at once.

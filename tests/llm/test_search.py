@@ -50,6 +50,15 @@ def test_search_finds_what_scoring_every_document_finds(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == ranked(docs, items, 7)
 
 
+def test_every_character_splits_terms_alike_when_counted_and_when_indexed(spark):
+    characters = [chr(c) for c in [*range(1, 0x250), 0x2003, 0x6771, 0xE000, 0xFFFD, 0xFFFF, 0x1F600, 0x10FFFF]]
+    texts = [f"a{c}b" for c in characters] + ["".join(characters), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = rankedsearch.build_index(docs)
+    assert index.terms == sum(sum(terms(t).values()) for t in texts)
+    assert index.documents == len(texts) - 2
+
+
 def test_search_of_empty_tables_finds_nothing(spark):
     docs = spark.createDataFrame([("a", "one two")], "doc_id string, text string")
     items = spark.createDataFrame([(1, "two")], "item_id int, text string")
