Ranked search (op11): queries go down a tree together

Symptom: Searching the blocks took more CPU time than building them, though each query looks at few cells of a block.
Evidence: The search stage took 154 task seconds over 0.51 GB, 4 of them JVM CPU. A profile of one block gave about 13,000 visited nodes a query, spread over 17 levels; most of the time was the fixed cost of small array steps, paid by each query at every level.
Fix: Queries go down a block's tree side by side, each with its own best documents and bounds. How many do so is limited by the cells of their terms, so that memory does not grow with the number of queries.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 847 -> 476 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 6642 -> 2958 s, shuffle 6.73 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 20.64 -> 20.64 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 459 -> 345 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,7 +6,7 @@ A K2-treap keeps it: a quadtree over the grid that stores only quarters with
 something in them, each with its greatest impact, as bit masks whose ranks lead
 from a node to its children.
 
-A query follows the rows of all its terms down the tree at once.  A range of
+A query follows the rows of all its terms down the tree at once, next to other queries.  A range of
 documents can score at most the sum of its terms' weighted maxima there, so the
 search splits the most promising ranges first and drops those that can't reach the
 best documents found so far.  What it returns is exact.
@@ -38,9 +38,11 @@ from mentionlens.session import fresh_folder
 TERM = r"[\p{Alnum}\x80-\x{10FFFF}]+"
 #: Cells per tree; a document with more makes a tree of its own.
 BLOCK_CELLS = 500_000
-#: Queries that meet a block at once, and ranges split at once.
+#: Queries that meet a block at once, and ranges of a query split at once.
 QUERIES_AT_ONCE = 1_000
 RANGES_AT_ONCE = 256
+#: Queries go down a tree together while their terms have at most this many cells, besides those of one query.
+CELLS_AT_ONCE = 100_000
 
 TREE = "terms array<long>, documents array<int>, height int, masks binary, drops binary"
 _ONES = np.array([bin(i).count("1") for i in range(16)], np.uint8)
@@ -96,31 +98,51 @@ def build_tree(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> tup
     return height, np.concatenate(masks[::-1]), np.concatenate(drops[::-1]).astype(np.int32)
 
 
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each entry's place in its group, from 0; entries of a group stand together."""
+    firsts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]][:len(groups)])
+    return np.arange(len(groups)) - np.repeat(firsts, np.diff(firsts, append=len(groups)))
+
+
 class Tree:
     """A block's tree, ready for searches."""
 
-    def __init__(self, terms: np.ndarray, height: int, masks: bytes, drops: bytes):
-        self.terms, self.height = terms, height
+    def __init__(self, terms: np.ndarray, documents: np.ndarray, height: int, masks: bytes, drops: bytes):
+        self.terms, self.documents, self.height = terms, documents, height
         unpack = zstandard.ZstdDecompressor().decompress
         self.masks, self.drops = np.frombuffer(unpack(masks), np.uint8), np.frombuffer(unpack(drops), np.int32)
         children = _ONES[self.masks]
         # The root is node 0; the children of all nodes follow in order.
         self.first_child = (np.cumsum(children, dtype=np.int64) - children + 1).astype(np.int32)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents by score, equal ones by position, and their scores."""
+    def top(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The ``k`` best documents of each query by score, equal ones by position: query, document and score.
+
+        ``query`` numbers the query of each term, in ascending order.
+        """
         rows = np.searchsorted(self.terms, terms)
         known = (rows < len(self.terms)) & (self.terms[np.minimum(rows, len(self.terms) - 1)] == terms) & (weights > 0)
-        rows, weights = rows[known], weights[known]
-        best, best_scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        # Ranges of documents, and for each range the nodes that its terms' rows pass.
-        start, depth, bound = np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, np.inf)
-        owner, term, node = (np.zeros(len(rows), np.int64), np.arange(len(rows)), np.zeros(len(rows), np.int64))
+        query, rows, weights = query[known], rows[known], weights[known]
+        share = np.cumsum(np.bincount(query, self.documents[rows]))[query] // CELLS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(share)) + 1
+        parts = zip(*(np.split(x, cuts) for x in (query, rows, weights)))
+        return tuple(map(np.concatenate, zip(*(self._descend(*part, k) for part in parts))))
+
+    def _descend(self, query: np.ndarray, rows: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        queries, owner = np.unique(query, return_inverse=True)
+        best_of, best, best_scores = np.zeros((3, 0), np.int64)
+        # The score and position that a query's documents must beat, once it has k.
+        least, last = np.full(len(queries), -1), np.zeros(len(queries), np.int64)
+        # Ranges of documents, each of one query, and for each range the nodes that its terms' rows pass.
+        seeker, start, depth = np.arange(len(queries)), *np.zeros((2, len(queries)), np.int64)
+        bound = np.full(len(queries), np.inf)
+        term, node = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         value = np.full(len(rows), -int(self.drops[0]), np.int64)
         while len(node):
             chosen = np.ones(len(start), bool)
             if len(start) > RANGES_AT_ONCE:
-                chosen[np.argpartition(-bound, RANGES_AT_ONCE)[RANGES_AT_ONCE:]] = False
+                order = np.lexsort((-bound, seeker))
+                chosen[order] = _places(seeker[order]) < RANGES_AT_ONCE
             split = chosen[owner]
             o, t, n, v = owner[split], term[split], node[split], value[split]
             below = self.height - 1 - depth[o]
@@ -134,21 +156,25 @@ class Tree:
             o, t, n, v = (np.concatenate(x) for x in zip(*parts))
             scores = np.bincount(o, weights=v * weights[t], minlength=2 * len(start))
             new = np.flatnonzero(scores)
-            new_start = start[new >> 1] + ((new & 1) << (self.height - 1 - depth[new >> 1]))
-            new_depth = depth[new >> 1] + 1
+            new_seeker, new_depth = seeker[new >> 1], depth[new >> 1] + 1
+            new_start = start[new >> 1] + ((new & 1) << (self.height - new_depth))
             leaf = new_depth == self.height
             if leaf.any():
+                best_of = np.concatenate([best_of, new_seeker[leaf]])
                 best = np.concatenate([best, new_start[leaf]])
                 best_scores = np.concatenate([best_scores, scores[new[leaf]].astype(np.int64)])
-                order = np.lexsort((best, -best_scores))[:k]
-                best, best_scores = best[order], best_scores[order]
+                order = np.lexsort((best, -best_scores, best_of))
+                place = _places(best_of[order])
+                order, place = order[place < k], place[place < k]
+                best_of, best, best_scores = best_of[order], best[order], best_scores[order]
+                full = place == k - 1
+                least[best_of[full]], last[best_of[full]] = best_scores[full], best[full]
             # Join what was not split with what is new, numbering ranges afresh.
             number = np.full(len(start) + 2 * len(start), -1)
-            kept_start = np.concatenate([start[~chosen], new_start[~leaf]])
-            kept_bound = np.concatenate([bound[~chosen], scores[new[~leaf]]])
-            kept = np.ones(len(kept_start), bool)
-            if len(best) == k:
-                kept = (kept_bound > best_scores[-1]) | ((kept_bound == best_scores[-1]) & (kept_start < best[-1]))
+            seeker = np.concatenate([seeker[~chosen], new_seeker[~leaf]])
+            start_kept = np.concatenate([start[~chosen], new_start[~leaf]])
+            bound = np.concatenate([bound[~chosen], scores[new[~leaf]]])
+            kept = (bound > least[seeker]) | ((bound == least[seeker]) & (start_kept < last[seeker]))
             places = np.concatenate([np.flatnonzero(~chosen), len(start) + new[~leaf]])[kept]
             number[places] = np.arange(len(places))
             owner = number[np.concatenate([owner[~split], len(start) + o])]
@@ -156,8 +182,8 @@ class Tree:
             owner = owner[stays]
             term, node, value = (np.concatenate([x[~split], y])[stays] for x, y in ((term, t), (node, n), (value, v)))
             depth = np.concatenate([depth[~chosen], new_depth[~leaf]])[kept]
-            start, bound = kept_start[kept], kept_bound[kept]
-        return best, best_scores
+            seeker, start, bound = seeker[kept], start_kept[kept], bound[kept]
+        return queries[best_of], best, best_scores
 
 
 @dataclass(frozen=True)
@@ -270,14 +296,17 @@ def search(index: SearchIndex, items: DataFrame, k: int = 20, id_col: str = "ite
     arrow = to_arrow_schema(schema)
 
     def meet(queries: pa.Table, blocks: pa.Table) -> pa.Table:
-        found = []
-        for ids, *tree in (zip(*(blocks[c] for c in blocks.column_names[:6])) if queries.num_rows else ()):
-            names, tree = ids.values, Tree(tree[0].values.to_numpy(), *(part.as_py() for part in tree[2:]))
-            for item, query, weights in zip(*(queries[c] for c in ("item", "terms", "weights"))):
-                best, scores = tree.top(query.values.to_numpy(), weights.values.to_numpy(), k)
-                found.append(pa.table([pa.array([item.as_py()] * len(best), arrow.field(0).type),
-                                       names.take(pa.array(best)).cast(arrow.field(1).type), pa.array(scores)], schema=arrow))
-        return pa.concat_tables(found) if found else arrow.empty_table()
+        if not queries.num_rows:
+            return arrow.empty_table()
+        found = [arrow.empty_table()]
+        terms, weights = (queries[c].combine_chunks() for c in ("terms", "weights"))
+        asked = [x.to_numpy() for x in (pc.list_parent_indices(terms), terms.flatten(), weights.flatten())]
+        for ids, terms, documents, *tree in zip(*(blocks[c] for c in blocks.column_names[:6])):
+            tree = Tree(terms.values.to_numpy(), documents.values.to_numpy(), *(part.as_py() for part in tree))
+            query, best, scores = tree.top(*asked, k)
+            found.append(pa.table([queries["item"].take(pa.array(query)).cast(arrow.field(0).type),
+                                   ids.values.take(pa.array(best)).cast(arrow.field(1).type), pa.array(scores)], schema=arrow))
+        return pa.concat_tables(found)
 
     meeting = ["share", "pack"]
     found = asked.groupBy(*meeting).cogroup(blocks.groupBy(*meeting)).applyInArrow(meet, schema)

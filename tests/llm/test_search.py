@@ -59,6 +59,33 @@ def test_every_character_splits_terms_alike_when_counted_and_when_indexed(spark)
     assert index.documents == len(texts) - 2
 
 
+def test_queries_share_their_way_down_a_tree(monkeypatch):
+    draw = np.random.default_rng(8)
+    grid = draw.integers(1, 50, (40, 300)) * (draw.random((40, 300)) < 0.3)
+    row, column = np.nonzero(grid)
+    height, masks, drops = rankedsearch.build_tree(row, column, grid[row, column])
+    pack = rankedsearch.zstandard.ZstdCompressor().compress
+    tree = rankedsearch.Tree(np.arange(40) * 10, np.count_nonzero(grid, axis=1), height, pack(masks.tobytes()), pack(drops.tobytes()))
+    # The last query has no known term, the one before it only weights that don't count.
+    asked = [np.sort(draw.choice(40, 6, replace=False)) * 10 for _ in range(30)] + [np.array([0, 10]), np.array([5, 999])]
+    weights = [draw.integers(1, 9, len(a)) for a in asked[:30]] + [np.zeros(2, int), np.ones(2, int)]
+    want = []
+    for i, (a, w) in enumerate(zip(asked[:30], weights)):
+        scores = w @ grid[a // 10]
+        want += [(i, d, scores[d]) for d in np.lexsort((np.arange(300), -scores))[:5]]
+    ways = []
+    descend = rankedsearch.Tree._descend
+    monkeypatch.setattr(rankedsearch.Tree, "_descend", lambda *a: ways.append(1) or descend(*a))
+    monkeypatch.setattr(rankedsearch, "RANGES_AT_ONCE", 16)
+    query = np.repeat(np.arange(32), [len(a) for a in asked])
+    for cells, most in ((100_000, 1), (1500, 15), (1, 30)):
+        ways.clear()
+        monkeypatch.setattr(rankedsearch, "CELLS_AT_ONCE", cells)
+        found = tree.top(query, np.concatenate(asked), np.concatenate(weights), 5)
+        assert list(zip(*found)) == want and len(ways) <= most
+    assert all(len(x) == 0 for x in tree.top(np.zeros(1, int), np.array([5]), np.ones(1, int), 5))
+
+
 def test_search_of_empty_tables_finds_nothing(spark):
     docs = spark.createDataFrame([("a", "one two")], "doc_id string, text string")
     items = spark.createDataFrame([(1, "two")], "item_id int, text string")
