@@ -48,6 +48,18 @@ def test_exact_duplicates_keep_one_of_repeated_rows_and_prefer_named_ones(spark)
     assert [r.keep_id for r in found] == [3, 3, 3] and sum(r.kept for r in found) == 1
 
 
+@pytest.mark.parametrize("n_runs, rounds", [(1, 1), (2, 1), (5, 2), (33, 2), (300, 2)])
+def test_runs_are_merged_in_two_rounds_however_many_there_are(spark, n_runs, rounds):
+    rows = [(run, f"text {i}", i, i, 100 * i + run, 1) for run in range(n_runs) for i in (0, 1, 2 + run)]
+    runs = spark.createDataFrame(rows, "run int, text_sha256 string, check long, chars int, best long, copies long")
+    merged = exactdedup.merge_runs(runs, n_runs - 1)
+    found = {r.check: (r.best, r.copies) for r in merged.collect()}
+    assert merged.count() == len(found) == n_runs + 2
+    assert found == {0: (0, n_runs), 1: (100, n_runs), **{2 + r: (200 + 101 * r, 1) for r in range(n_runs)}}
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"Aggregate\(.*partial_sum", plan)) == rounds
+
+
 def test_shared_lines(spark, rows):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
     holders = defaultdict(set)
