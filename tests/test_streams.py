@@ -6,7 +6,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from mentionlens import sources
+from mentionlens import schemas, sources
 from mentionlens.operators import consumer
 from mentionlens.operators import tables as TB
 from mentionlens.plans import core, ingest, maintenance, metrics, series, streams
@@ -225,3 +225,21 @@ def test_redelivered_posts_are_not_written_again_after_a_restart(spark, odd):
     rows = jobs.read_posts(spark, f"{root}/out").collect()
     assert len(rows) == len({r.post_id for r in rows}) > 0
     assert all(r.seq < 1_000_000 for r in rows)
+
+
+def test_post_table_parses_whole_rows_once_and_passes_over_rejects(spark):
+    """Payloads made up for the test: redelivered, null and missing ids, rejects with an id, no payload."""
+    payloads = [b'{"id": 1, "text": "a"}', b'{"id": 1}', b'{"id": 2}', b'{"id": 2, "text": "b"}',
+                b'{"id": null, "text": "c"}', b'{"text": "d"}', b"{", b"", None, b'{"id": 1, "text": "later"}',
+                b'{"id": 3, "text": 4.50}']
+    log = spark.createDataFrame([(i, "t", 0, i, None, None, p) for i, p in enumerate(payloads)], schemas.MESSAGE_LOG)
+    root = fresh_folder(spark, "post-parse")
+    for part in ("seq < 3", "seq >= 3"):
+        log.where(part).coalesce(1).write.mode("append").parquet(f"{root}/source")
+    query = jobs.dedupe_posts(message_stream(spark, f"{root}/source", 1), f"{root}/out", f"{root}/_checkpoint",
+                              available_now=True)
+    query.awaitTermination()
+    rows = jobs.read_posts(spark, f"{root}/out").collect()
+    assert sorted((r.post_id, r.seq, r.text) for r in rows) == [(1, 0, "a"), (2, 3, "b"), (3, 10, "4.50")]
+    whole_rows = query._jsq.explainInternal(False).split("StreamingDeduplicate")[0]
+    assert whole_rows.count("parseJson") == 1
